@@ -1,0 +1,53 @@
+"""Where jobs keep the tables they write.
+
+Jobs write under the shared folder the cluster names in
+``spark.checkpoint.dir`` (or the session's checkpoint directory), so every
+executor can read what another wrote and lineage can be cut by reading a
+written table back.
+"""
+
+import hashlib
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder for job outputs; raises when the cluster names none."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError(
+            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+            "to a location every executor can reach"
+        )
+    return root.rstrip("/")
+
+
+def job_folder(spark: SparkSession, *parts: str) -> str:
+    """A folder under the shared root, e.g. ``job_folder(spark, 'warehouse', key)``."""
+    return "/".join([shared_root(spark), "reviewlake"] + [p.strip("/") for p in parts])
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new, unique folder for one run of job ``name``."""
+    return job_folder(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def input_key(spark: SparkSession, *paths: str) -> str:
+    """A short digest of the files behind ``paths``: the same inputs give the
+    same key, so a table derived from them can be reused."""
+    names = []
+    for path in paths:
+        names.extend(sorted(spark.read.parquet(path).inputFiles()))
+    return hashlib.sha256("\n".join(names).encode()).hexdigest()[:16]
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.operators import analytics, recommend
 from reviewlake.operators.warehouse import Warehouse
-from reviewlake.plans import build, workspace
+from reviewlake import workspace
+from reviewlake.plans import build
 from reviewlake.sources import catalogue, ratings, raw, storage
 
 DEFAULT_ANCHOR = "B00RVEZKEO"

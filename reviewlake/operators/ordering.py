@@ -3,15 +3,33 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlake import workspace
 
-def asc(name: str) -> Column:
+
+class SortKey(tuple):
+    """A sort key by column name, turned into a Column only when used, so
+    orders can be declared at import time."""
+
+    def __new__(cls, name: str, descending: bool):
+        return super().__new__(cls, (name, descending))
+
+    def column(self) -> Column:
+        name, descending = self
+        return F.col(name).desc_nulls_last() if descending else F.col(name).asc_nulls_first()
+
+
+def asc(name: str) -> SortKey:
     """Ascending, nulls first (Spark's default ascending order)."""
-    return F.col(name).asc_nulls_first()
+    return SortKey(name, False)
 
 
-def desc(name: str) -> Column:
+def desc(name: str) -> SortKey:
     """Descending, nulls last (Spark's default descending order)."""
-    return F.col(name).desc_nulls_last()
+    return SortKey(name, True)
+
+
+def _columns(order):
+    return [k.column() if isinstance(k, SortKey) else k for k in order]
 
 
 def with_positions(df: DataFrame, order: list, limit: int = None, name: str = "position") -> DataFrame:
@@ -21,10 +39,11 @@ def with_positions(df: DataFrame, order: list, limit: int = None, name: str = "p
     then a merge).  Without it the whole frame is range-partitioned and
     sorted on the cluster; each task numbers its own rows and adds the row
     count of the tasks before it, so no task ever holds the whole table.
-    The sorted frame is checkpointed first so both passes see the same
+    The sorted frame is materialized first so both passes see the same
     partitioning.
     """
     cols = df.columns
+    order = _columns(order)
     if limit is not None:
         top = df.orderBy(*order).limit(limit)
         # At most ``limit`` rows reach this window.
@@ -35,7 +54,7 @@ def with_positions(df: DataFrame, order: list, limit: int = None, name: str = "p
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    ordered = ordered.checkpoint(eager=True)
+    ordered = workspace.materialize(ordered)
     # One row per non-empty partition: a tiny frame whose size is bounded by
     # the partition count, so broadcasting it is safe.
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
@@ -58,7 +77,7 @@ def top_per_group(df: DataFrame, keys: list, order: list, k: int, name: str = "p
     the shuffle, so each task forwards at most ``k`` rows per group even
     when one group holds a large share of the data.
     """
-    window = Window.partitionBy(*keys).orderBy(*order)
+    window = Window.partitionBy(*keys).orderBy(*_columns(order))
     return df.withColumn(name, F.row_number().over(window).cast("bigint")).where(F.col(name) <= k)
 
 

@@ -8,6 +8,7 @@ value still lands in a bounded number of files.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlake import schemas
 
@@ -23,15 +24,24 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _blank_keeper(name: str) -> str:
+    return f"_{name}_if_blank"
+
+
 def write_partitioned(df: DataFrame, path: str, columns, files_per_value: int = 4) -> None:
     """Parquet overwrite partitioned by ``columns``.
 
     Rows are hash-partitioned on the partition columns plus a salt in
     ``[0, files_per_value)``, so a value with a third of all rows is still
-    split over ``files_per_value`` tasks.
+    split over ``files_per_value`` tasks.  Directory names cannot tell an
+    empty string from null, so an empty string partition value is also kept
+    in a small data column and restored by ``read_table``.
     """
     cols = list(columns)
     salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_value))
+    for c in cols:
+        if isinstance(df.schema[c].dataType, T.StringType):
+            df = df.withColumn(_blank_keeper(c), F.when(F.col(c) == "", F.lit("")))
     (
         df.repartition(*[F.col(c) for c in cols], salt)
         .sortWithinPartitions(*cols)
@@ -72,9 +82,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     Declaring the schema keeps numeric-looking category names as strings
     and lets an empty partitioned table read as zero rows.
     """
-    schema, _ = ALL_TABLES[name]
-    df = spark.read.schema(schema).parquet(table_location(root, name))
-    return df.select(*schema.fieldNames())
+    schema, parts = ALL_TABLES[name]
+    keepers = [c for c in parts if isinstance(schema[c].dataType, T.StringType)]
+    physical = T.StructType(list(schema.fields) + [T.StructField(_blank_keeper(c), T.StringType()) for c in keepers])
+    df = spark.read.schema(physical).parquet(table_location(root, name))
+    restored = {c: F.coalesce(F.col(c), F.col(_blank_keeper(c))).alias(c) for c in keepers}
+    return df.select(*[restored.get(c, F.col(c)) for c in schema.fieldNames()])
 
 
 def register_views(tables: dict) -> None:

@@ -1,12 +1,13 @@
 """Where jobs keep the tables they write.
 
 Jobs write under the shared folder the cluster names in
-``spark.checkpoint.dir`` (or the session's checkpoint directory), so every
-executor can read what another wrote and lineage can be cut by reading a
-written table back.
+``spark.checkpoint.dir`` (or the session's checkpoint directory, or else the
+cluster's ``spark.sql.warehouse.dir``), so every executor can read what
+another wrote and lineage can be cut by reading a written table back.
 """
 
 import hashlib
+import pathlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -18,6 +19,8 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
@@ -36,10 +39,21 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return job_folder(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def code_version() -> str:
+    """Digest of this package's source, so outputs of older code are not reused."""
+    digest = hashlib.sha256()
+    package = pathlib.Path(__file__).resolve().parent
+    for path in sorted(package.rglob("*.py")):
+        digest.update(path.relative_to(package).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
 def input_key(spark: SparkSession, *paths: str) -> str:
-    """A short digest of the files behind ``paths``: the same inputs give the
-    same key, so a table derived from them can be reused."""
-    names = []
+    """A short digest of the files behind ``paths`` and of the code: the same
+    inputs and code give the same key, so a table derived from them can be
+    reused."""
+    names = [code_version()]
     for path in paths:
         names.extend(sorted(spark.read.parquet(path).inputFiles()))
     return hashlib.sha256("\n".join(names).encode()).hexdigest()[:16]
@@ -51,3 +65,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def materialize(df):
+    """Cut the lineage of ``df``: a reliable checkpoint when the session has a
+    checkpoint directory, else a Parquet copy in a fresh shared folder."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = fresh_folder(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -16,4 +16,12 @@ Layout:
 * ``jobs``      - one function per named query, taking ``(spark, data_dir)``
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions shipped to Python workers (Arrow batch helpers) are pickled by
+# value, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["schemas"]

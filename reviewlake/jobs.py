@@ -10,8 +10,8 @@ reporting user would.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.operators import analytics, recommend
-from reviewlake.operators.warehouse import Warehouse
+from reviewlake.operators import analytics, graph, mining, quality, rating_model, recommend, reports, sketches, unnest
+from reviewlake.operators.warehouse import Warehouse, check_not_empty
 from reviewlake import workspace
 from reviewlake.plans import build
 from reviewlake.sources import catalogue, ratings, raw, storage
@@ -218,3 +218,163 @@ def recommendation_index_cheaper_related(spark, data_dir):
 
 def recommendation_index_cheaper_same_category(spark, data_dir):
     return _write_index(spark, data_dir, "cheaper_same_category")
+
+
+# Staging and quality gates ------------------------------------------------------
+
+
+def stage_ratings(spark, data_dir):
+    """Write the ratings staging table (and rejected lines aside); return it."""
+    root = workspace.fresh_folder(spark, "stage_ratings")
+    return build.stage_ratings(raw.rating_lines(spark, data_dir), root)
+
+
+def stage_catalogue(spark, data_dir):
+    """Write the catalogue staging table (and rejected lines aside); return it."""
+    root = workspace.fresh_folder(spark, "stage_catalogue")
+    return build.stage_catalogue(raw.catalog_lines(spark, data_dir), root)
+
+
+def check_warehouse_not_empty(spark, data_dir):
+    """Row counts of the eight warehouse tables; raises naming an empty one."""
+    return check_not_empty(warehouse(spark, data_dir).tables())
+
+
+def warehouse_reconciliation(spark, data_dir):
+    return quality.warehouse_reconciliation(warehouse(spark, data_dir))
+
+
+def explode_related_products(spark, data_dir):
+    """One row per listed related product of every accepted record."""
+    return unnest.explode_related(parse_catalogue_lines(spark, data_dir))
+
+
+def explode_sales_ranks(spark, data_dir):
+    """One row per sales-rank entry of every accepted record."""
+    return unnest.explode_sales_ranks(parse_catalogue_lines(spark, data_dir))
+
+
+def explode_categories(spark, data_dir):
+    """One row per taxonomy node of every accepted record."""
+    return unnest.explode_categories(parse_catalogue_lines(spark, data_dir))
+
+
+def orphan_reviews(spark, data_dir):
+    return quality.orphan_reviews(parse_rating_lines(spark, data_dir), parse_catalogue_lines(spark, data_dir))
+
+
+def duplicate_reviews(spark, data_dir):
+    return quality.duplicate_reviews(parse_rating_lines(spark, data_dir))
+
+
+def dangling_related_edges(spark, data_dir):
+    return quality.dangling_related_edges(warehouse(spark, data_dir).edges, staged_catalogue(spark, data_dir))
+
+
+def unreviewed_products(spark, data_dir):
+    return quality.unreviewed_products(parse_catalogue_lines(spark, data_dir), parse_rating_lines(spark, data_dir))
+
+
+# Reports ------------------------------------------------------------------------
+
+
+def rating_distribution_per_product(spark, data_dir):
+    return reports.rating_distribution_per_product(warehouse(spark, data_dir))
+
+
+def monthly_reviews_per_category(spark, data_dir):
+    return reports.monthly_reviews_per_category(warehouse(spark, data_dir))
+
+
+def brand_rating_summary(spark, data_dir):
+    return reports.brand_rating_summary(warehouse(spark, data_dir))
+
+
+def category_price_summary(spark, data_dir):
+    return reports.category_price_summary(warehouse(spark, data_dir))
+
+
+def product_monthly_trend(spark, data_dir):
+    return reports.product_monthly_trend(warehouse(spark, data_dir))
+
+
+def rolling_90_day_product_rating(spark, data_dir):
+    return reports.rolling_product_rating(warehouse(spark, data_dir), days=90)
+
+
+def top_products_per_month(spark, data_dir):
+    return reports.top_products_per_month(warehouse(spark, data_dir), k=10)
+
+
+def reviewer_cohort_activity(spark, data_dir):
+    return reports.reviewer_cohort_activity(warehouse(spark, data_dir))
+
+
+def reviewer_rating_bias(spark, data_dir):
+    return reports.reviewer_rating_bias(warehouse(spark, data_dir))
+
+
+def rank_vs_rating_by_category(spark, data_dir):
+    return reports.rank_vs_rating_by_category(warehouse(spark, data_dir))
+
+
+def category_cooccurrence(spark, data_dir):
+    return reports.category_cooccurrence(warehouse(spark, data_dir))
+
+
+def mutual_related_pairs(spark, data_dir):
+    return reports.mutual_related_pairs(warehouse(spark, data_dir))
+
+
+# Sketches and samples -----------------------------------------------------------
+
+
+def approx_distinct_reviewers_per_category(spark, data_dir):
+    return sketches.approx_distinct_reviewers_per_category(warehouse(spark, data_dir))
+
+
+def approx_heavy_hitter_products(spark, data_dir):
+    return sketches.approx_heavy_hitter_products(warehouse(spark, data_dir), share=0.001)
+
+
+def approx_rating_quantiles_per_category(spark, data_dir):
+    return sketches.rating_quartiles_per_category(warehouse(spark, data_dir))
+
+
+def stratified_review_sample(spark, data_dir):
+    return sketches.stratified_review_sample(warehouse(spark, data_dir), per_rating=1000)
+
+
+def approx_similar_products_minhash(spark, data_dir):
+    return sketches.similar_products_minhash(warehouse(spark, data_dir), threshold=0.3)
+
+
+# Graphs, mining, models -----------------------------------------------------------
+
+
+def related_product_pagerank(spark, data_dir):
+    return graph.pagerank(warehouse(spark, data_dir).edges)
+
+
+def related_product_components(spark, data_dir):
+    return graph.connected_components(warehouse(spark, data_dir).edges)
+
+
+def related_hops_from_anchor(spark, data_dir):
+    return graph.hops_from(warehouse(spark, data_dir).edges, DEFAULT_ANCHOR)
+
+
+def reviewer_product_hits(spark, data_dir):
+    return graph.hits(warehouse(spark, data_dir).fact)
+
+
+def frequent_related_itemsets(spark, data_dir):
+    return mining.frequent_itemsets(warehouse(spark, data_dir), share=0.001)
+
+
+def related_association_rules(spark, data_dir):
+    return mining.association_rules(warehouse(spark, data_dir), share=0.001, min_confidence=0.2)
+
+
+def als_rating_model_evaluation(spark, data_dir):
+    return rating_model.evaluate(warehouse(spark, data_dir).fact)

@@ -4,9 +4,6 @@ The literal decoding is a per-record helper run over Arrow batches with
 ``mapInPandas``; acceptance rules, splitting and storage are Spark's.
 """
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,9 +11,6 @@ from pyspark.sql import types as T
 from reviewlake import schemas
 from reviewlake.functions import literals
 
-# Ship the parser by value so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[literals.__name__])
-
 ACCEPTED = literals.ACCEPTED
 
 

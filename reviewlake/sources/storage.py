@@ -1,9 +1,9 @@
 """Parquet storage of staging and warehouse tables.
 
-Every write is a full overwrite.  Partitioned tables are repartitioned on
-their partition columns plus a small hash salt before writing, so one hot
-partition value is written by several tasks rather than one, while each
-value still lands in a bounded number of files.
+Every write is a full overwrite.  Partitioned tables are rebalanced on their
+partition columns before writing: adaptive execution coalesces small values
+into one task and splits a hot value over several, so each value lands in
+few files and no task writes a third of the table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,22 +28,19 @@ def _blank_keeper(name: str) -> str:
     return f"_{name}_if_blank"
 
 
-def write_partitioned(df: DataFrame, path: str, columns, files_per_value: int = 4) -> None:
+def write_partitioned(df: DataFrame, path: str, columns) -> None:
     """Parquet overwrite partitioned by ``columns``.
 
-    Rows are hash-partitioned on the partition columns plus a salt in
-    ``[0, files_per_value)``, so a value with a third of all rows is still
-    split over ``files_per_value`` tasks.  Directory names cannot tell an
-    empty string from null, so an empty string partition value is also kept
-    in a small data column and restored by ``read_table``.
+    Directory names cannot tell an empty string from null, so an empty
+    string partition value is also kept in a small data column and restored
+    by ``read_table``.
     """
     cols = list(columns)
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_value))
     for c in cols:
         if isinstance(df.schema[c].dataType, T.StringType):
             df = df.withColumn(_blank_keeper(c), F.when(F.col(c) == "", F.lit("")))
     (
-        df.repartition(*[F.col(c) for c in cols], salt)
+        df.hint("rebalance", *cols)
         .sortWithinPartitions(*cols)
         .write.mode("overwrite")
         .partitionBy(*cols)
@@ -51,18 +48,18 @@ def write_partitioned(df: DataFrame, path: str, columns, files_per_value: int =
     )
 
 
-def write_by_date(fact: DataFrame, path: str, files_per_value: int = 4) -> None:
+def write_by_date(fact: DataFrame, path: str) -> None:
     """Overwrite the fact table partitioned by review year, month and day."""
-    write_partitioned(fact, path, schemas.DATE_PARTITIONS, files_per_value)
+    write_partitioned(fact, path, schemas.DATE_PARTITIONS)
 
 
-def write_by_category(df: DataFrame, path: str, files_per_value: int = 4) -> None:
+def write_by_category(df: DataFrame, path: str) -> None:
     """Overwrite a category table partitioned by ``product_category``.
 
     An empty category name is stored as Hive's default partition and reads
     back as null.
     """
-    write_partitioned(df, path, schemas.CATEGORY_PARTITIONS, files_per_value)
+    write_partitioned(df, path, schemas.CATEGORY_PARTITIONS)
 
 
 def write_named(df: DataFrame, root: str, name: str) -> None:

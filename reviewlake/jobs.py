@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlake.operators import analytics, graph, mining, quality, rating_model, recommend, reports, sketches, unnest
 from reviewlake.operators.warehouse import Warehouse, check_not_empty
 from reviewlake import workspace
-from reviewlake.plans import build
+from reviewlake.plans import build, catalogue_changes, refresh
 from reviewlake.sources import catalogue, ratings, raw, storage
 
 DEFAULT_ANCHOR = "B00RVEZKEO"
@@ -378,3 +378,31 @@ def related_association_rules(spark, data_dir):
 
 def als_rating_model_evaluation(spark, data_dir):
     return rating_model.evaluate(warehouse(spark, data_dir).fact)
+
+
+# Catalogue changes ------------------------------------------------------------
+
+
+def upsert_catalogue_changes(spark, data_dir):
+    """Merge catalogue changes into a fresh product table; visible products."""
+    root = workspace.fresh_folder(spark, "upsert_catalogue_changes")
+    return catalogue_changes.upsert_catalogue_changes(
+        raw.catalog_lines(spark, data_dir), raw.catalog_changes(spark, data_dir), root
+    )
+
+
+def product_history_versions(spark, data_dir):
+    """Every version of every product from the snapshot through all changes."""
+    root = workspace.fresh_folder(spark, "product_history_versions")
+    return catalogue_changes.write_product_history(
+        raw.catalog_lines(spark, data_dir), raw.catalog_changes(spark, data_dir), root
+    )
+
+
+def refresh_warehouse_daily(spark, data_dir):
+    """Build a warehouse in a fresh folder, then refresh it from the review stream."""
+    root = workspace.fresh_folder(spark, "refresh_warehouse_daily")
+    build.build_review_warehouse(raw.rating_lines(spark, data_dir), raw.catalog_lines(spark, data_dir), root)
+    return refresh.refresh_warehouse(
+        spark, root, raw.review_stream(spark, data_dir), storage.read_table(spark, root, build.METADATA_STAGING)
+    )

@@ -1,9 +1,10 @@
 """Parquet storage of staging and warehouse tables.
 
-Every write is a full overwrite.  Partitioned tables are rebalanced on their
-partition columns before writing: adaptive execution coalesces small values
-into one task and splits a hot value over several, so each value lands in
-few files and no task writes a third of the table.
+Every write is a full overwrite.  Before a partitioned write, one small
+aggregate counts the rows of each partition value; each value is then split
+into ``ceil(rows / rows_per_file)`` hash buckets.  Small values get one file
+each and are written by many tasks in parallel, while a value holding a
+third of the table is spread over many tasks and files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,21 +29,39 @@ def _blank_keeper(name: str) -> str:
     return f"_{name}_if_blank"
 
 
-def write_partitioned(df: DataFrame, path: str, columns) -> None:
+def write_partitioned(df: DataFrame, path: str, columns, rows_per_file: int = 2_000_000, mode: str = "overwrite") -> None:
     """Parquet overwrite partitioned by ``columns``.
 
     Directory names cannot tell an empty string from null, so an empty
     string partition value is also kept in a small data column and restored
-    by ``read_table``.
+    by ``read_table``.  ``mode='append'`` adds files without touching the
+    partitions already written.
     """
+    spark = df.sparkSession
     cols = list(columns)
     for c in cols:
         if isinstance(df.schema[c].dataType, T.StringType):
             df = df.withColumn(_blank_keeper(c), F.when(F.col(c) == "", F.lit("")))
+    # One row per partition value: bounded by the number of directories the
+    # table will have, so broadcasting it is safe.
+    spread = df.groupBy(*cols).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_spread")
+    )
+    spread = spread.select(*[F.col(c).alias(f"_v_{c}") for c in cols], "_spread")
+    match = None
+    for c in cols:
+        cond = F.col(c).eqNullSafe(F.col(f"_v_{c}"))
+        match = cond if match is None else match & cond
+    salted = df.join(F.broadcast(spread), match).withColumn(
+        "_salt", F.pmod(F.xxhash64(*df.columns), F.col("_spread"))
+    )
+    salted = salted.drop("_spread", *[f"_v_{c}" for c in cols])
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.hint("rebalance", *cols)
+        salted.repartition(tasks, *[F.col(c) for c in cols], F.col("_salt"))
+        .drop("_salt")
         .sortWithinPartitions(*cols)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy(*cols)
         .parquet(path)
     )

@@ -15,6 +15,7 @@ from reviewlake.operators.warehouse import Warehouse, check_not_empty
 from reviewlake import workspace
 from reviewlake.plans import build, catalogue_changes, refresh
 from reviewlake.sources import catalogue, ratings, raw, storage
+from reviewlake.streaming import reviews as reviews_stream
 
 DEFAULT_ANCHOR = "B00RVEZKEO"
 DEFAULT_YEAR = 2014
@@ -406,3 +407,40 @@ def refresh_warehouse_daily(spark, data_dir):
     return refresh.refresh_warehouse(
         spark, root, raw.review_stream(spark, data_dir), storage.read_table(spark, root, build.METADATA_STAGING)
     )
+
+
+# Streaming ------------------------------------------------------------------------
+
+
+def _review_events(spark, data_dir):
+    """The raw review stream table of ``data_dir`` read as a stream."""
+    return reviews_stream.read_review_stream(spark, data_dir, file_glob="review_stream.parquet")
+
+
+def stream_reviews_into_fact(spark, data_dir):
+    """Stream reviews into a fresh day-partitioned fact table; return its rows."""
+    root = workspace.fresh_folder(spark, "stream_reviews_into_fact")
+    asins = workspace.materialize(parse_catalogue_lines(spark, data_dir).select("asin").distinct())
+    queries = reviews_stream.start_fact_ingest(
+        _review_events(spark, data_dir), asins, f"{root}/fact", f"{root}/rejected", f"{root}/checkpoint"
+    )
+    for query in queries:
+        query.awaitTermination()
+    fact = spark.read.parquet(f"{root}/fact")
+    return fact.select("event_id", "user", "asin", "rating", "review_date", "review_year", "review_month", "review_day")
+
+
+def streaming_late_review_audit(spark, data_dir):
+    """Stream events that first arrived more than an hour after they were written."""
+    root = workspace.fresh_folder(spark, "streaming_late_review_audit")
+    reviews_stream.start_late_audit(_review_events(spark, data_dir), f"{root}/late", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/late")
+
+
+def streaming_running_product_stats(spark, data_dir):
+    """Per-product statistics maintained from the review stream."""
+    root = workspace.fresh_folder(spark, "streaming_running_product_stats")
+    reviews_stream.start_running_product_stats(
+        _review_events(spark, data_dir), f"{root}/stats", f"{root}/checkpoint"
+    ).awaitTermination()
+    return reviews_stream.running_stats_view(spark.read.parquet(f"{root}/stats"))

@@ -23,19 +23,35 @@ DEFAULT_MONTH = 4
 INDEX_K = 20
 
 
+_built = {}
+_opened = {}
+
+
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the warehouse built from ``data_dir``; builds it if needed."""
+    """Folder of the warehouse built from ``data_dir``; builds it if needed.
+
+    A session remembers the folder for each data folder it has used.
+    """
+    memo = (id(spark), data_dir)
+    if memo in _built:
+        return _built[memo]
     key = workspace.input_key(
         spark, raw.table_path(data_dir, "rating_lines"), raw.table_path(data_dir, "catalog_lines")
     )
     root = workspace.job_folder(spark, "warehouse", key)
     if not workspace.table_exists(spark, storage.table_location(root, build.SUMMARY)):
         build.build_review_warehouse(raw.rating_lines(spark, data_dir), raw.catalog_lines(spark, data_dir), root)
+    _built[memo] = root
     return root
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse.read(spark, warehouse_root(spark, data_dir))
+    """The warehouse built from ``data_dir``; table handles are reused within a session."""
+    root = warehouse_root(spark, data_dir)
+    memo = (id(spark), root)
+    if memo not in _opened:
+        _opened[memo] = Warehouse.read(spark, root)
+    return _opened[memo]
 
 
 def staged_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

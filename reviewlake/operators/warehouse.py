@@ -125,14 +125,37 @@ class Warehouse:
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Warehouse":
-        """Read the eight tables back from Parquet under ``root``."""
-        return cls(**{attr: storage.read_table(spark, root, name) for attr, name in cls.TABLE_NAMES.items()})
+        """The eight tables stored as Parquet under ``root``.
+
+        Each table is opened (and its files listed) on first use only.
+        """
+        return StoredWarehouse(spark, root)
 
     def tables(self) -> dict:
         """Table name -> DataFrame."""
         return {self.TABLE_NAMES[f.name]: getattr(self, f.name) for f in fields(self)}
 
 
+class StoredWarehouse(Warehouse):
+    """A warehouse whose tables are read from Parquet on first access."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._root = root
+        self._opened = {}
+
+    def __getattribute__(self, attr):
+        names = object.__getattribute__(self, "TABLE_NAMES")
+        if attr in names:
+            opened = object.__getattribute__(self, "_opened")
+            if attr not in opened:
+                spark = object.__getattribute__(self, "_spark")
+                root = object.__getattribute__(self, "_root")
+                opened[attr] = storage.read_table(spark, root, names[attr])
+            return opened[attr]
+        return object.__getattribute__(self, attr)
+
+
 def check_not_empty(tables: dict) -> DataFrame:
     """Count every table in one job; raise naming the first empty table.
 

@@ -61,17 +61,22 @@ def stage_catalogue(catalog_lines: DataFrame, root: str) -> DataFrame:
 def build_tables(spark: SparkSession, staged_ratings: DataFrame, meta: DataFrame, root: str) -> W.Warehouse:
     """Build and write the eight warehouse tables from staging frames.
 
-    Each table is written and read back before the tables that depend on
-    it, which cuts lineage and lets later joins use real file statistics.
+    The fact table is persisted while it is written and summarized, so its
+    day partitions are not listed and scanned again for the statistics.
+    The other tables are written and read back before the tables that
+    depend on them, which cuts lineage and lets later joins use real file
+    statistics.
     """
     def read(name):
         return storage.read_table(spark, root, name)
 
-    storage.write_named(W.review_fact(staged_ratings, meta), root, "product_review_record_fact")
-    fact = read("product_review_record_fact")
-
-    storage.write_named(W.product_review_stats(fact), root, "product_review_dimension")
-    storage.write_named(W.user_review_stats(fact), root, "user_review_dimension")
+    fact = W.review_fact(staged_ratings, meta).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        storage.write_named(fact, root, "product_review_record_fact")
+        storage.write_named(W.product_review_stats(fact), root, "product_review_dimension")
+        storage.write_named(W.user_review_stats(fact), root, "user_review_dimension")
+    finally:
+        fact.unpersist()
     pstats = read("product_review_dimension")
 
     storage.write_named(W.product_dimension(meta, pstats), root, "product_dimension")

@@ -1,9 +1,9 @@
 """Structured Streaming jobs over review events.
 
 Events carry ``event_id, user_id, asin, rating, review_ts, arrival_ts``.
-Redeliveries of an event (up to six hours apart) are dropped with
-``dropDuplicatesWithinWatermark`` on arrival time, so the de-duplication
-state stays bounded.  Windowed counts use event-time watermarks on
+Redeliveries of an event (up to six hours apart) are dropped by a small
+stateful operator that keeps each event's earliest delivery, with an
+event-time timeout that bounds its state.  Windowed counts use event-time watermarks on
 ``review_ts`` that are long enough never to drop an event the lateness rule
 still counts; the lateness rule itself (arrival at most 24 hours after the
 window ends) is an explicit filter, so results do not depend on how the
@@ -13,6 +13,7 @@ Every ``start_*`` function returns a running ``StreamingQuery`` writing to a
 sink with its own checkpoint, so a stopped job resumes where it left off.
 """
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,15 +39,57 @@ def read_review_stream(spark: SparkSession, folder: str, file_glob: str = None,
     return reader.parquet(folder)
 
 
-def distinct_events(events: DataFrame, time_column: str = "arrival_ts", delay: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Each event once: later deliveries of a seen ``event_id`` are dropped.
+def _first_delivery(retention_ms):
+    """``applyInPandasWithState`` body: emit the earliest delivery of each
+    event id once, remember the id until the arrival-time watermark has
+    moved ``retention_ms`` on, and ignore later deliveries."""
 
-    The watermark on ``time_column`` bounds the de-duplication state.  A
-    query chaining further stateful steps may define only this one
-    watermark, so windowed jobs pass ``review_ts`` and their own delay;
-    copies of an event share ``review_ts``.
+    def run(key, frames, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = [f for f in frames if len(f)]
+        if state.exists or not frames:
+            return
+        rows = pd.concat(frames) if len(frames) > 1 else frames[0]
+        first = rows.sort_values("arrival_ts", kind="stable").head(1)
+        state.update((True,))
+        state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + retention_ms)
+        yield first
+
+    return run
+
+
+def _delay_ms(delay: str) -> int:
+    amount, unit = delay.split()[0], delay.split()[1]
+    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(float(amount) * seconds * 1000)
+
+
+def distinct_events(events: DataFrame, retention: str = REDELIVERY_WINDOW) -> DataFrame:
+    """Each event once, as its earliest delivery; later deliveries are dropped.
+
+    A small stateful operator keyed by ``event_id`` keeps the earliest row
+    of a micro-batch and remembers the id until the arrival-time watermark
+    has moved ``retention`` past the delivery, which bounds the state.
+    """
+    return events.withWatermark("arrival_ts", retention).groupBy("event_id").applyInPandasWithState(
+        _first_delivery(_delay_ms(retention)),
+        schemas.REVIEW_STREAM,
+        "seen boolean",
+        "append",
+        "EventTimeTimeout",
+    )
+
+
+def distinct_events_by_review_time(events: DataFrame, delay: str) -> DataFrame:
+    """Each event once, for jobs that window by review time.
+
+    Such a query may define only one watermark, on ``review_ts``, which the
+    windows need; de-duplication then runs within that watermark (copies of
+    an event share ``review_ts``) and keeps the first delivery it meets.
     """
-    return events.withWatermark(time_column, delay).dropDuplicatesWithinWatermark(["event_id"])
+    return events.withWatermark("review_ts", delay).dropDuplicatesWithinWatermark(["event_id"])
 
 
 def _trigger(writer, available_now: bool):
@@ -107,7 +150,7 @@ def start_late_audit(events: DataFrame, out_path: str, checkpoint: str, threshol
 def _counted_windows(events: DataFrame, length: str, slide: str, watermark: str) -> DataFrame:
     """Events (once each) exploded to their windows, keeping an event in a
     window only if it arrived at most 24 hours after the window's end."""
-    unique = distinct_events(events, "review_ts", watermark)
+    unique = distinct_events_by_review_time(events, watermark)
     windowed = unique.withColumn("w", F.window("review_ts", length, slide) if slide else F.window("review_ts", length))
     on_time = F.unix_micros("arrival_ts") <= F.unix_micros(F.col("w.end")) + F.lit(LATENESS_LIMIT_SECONDS * 1_000_000)
     return windowed.where(on_time)
@@ -116,7 +159,7 @@ def _counted_windows(events: DataFrame, length: str, slide: str, watermark: str)
 def start_hourly_counts(events: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
     """Hourly review counts and mean rating by review time, each hour written
     once it is closed (a day after it ends, plus the window length)."""
-    counted = _counted_windows(events, "1 hour", None, "25 hours 1 minute")
+    counted = _counted_windows(events, "1 hour", None, "1501 minutes")
     hourly = counted.groupBy("w").agg(F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("avg_rating"))
     out = hourly.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                         "review_count", "avg_rating")
@@ -133,7 +176,7 @@ def start_trending(events: DataFrame, out_path: str, checkpoint: str, top: int =
     ranking of each closed window runs in ``foreachBatch`` on that batch
     alone, written to a folder per batch so a retried batch replaces itself.
     """
-    counted = _counted_windows(events.where(F.col("asin").isNotNull()), "24 hours", "1 hour", "48 hours 1 minute")
+    counted = _counted_windows(events.where(F.col("asin").isNotNull()), "24 hours", "1 hour", "2881 minutes")
     per_product = counted.groupBy("w", "asin").agg(F.count(F.lit(1)).alias("review_count"))
 
     def rank_batch(batch: DataFrame, batch_id: int):
@@ -154,7 +197,7 @@ def start_user_sessions(events: DataFrame, out_path: str, checkpoint: str, gap_s
     """Reviewer sessions: events more than ``gap_seconds`` apart start a new
     session (exactly the gap continues it).  Sessions are written once the
     watermark, ``max_lateness`` behind review time, passes their end."""
-    unique = distinct_events(events.where(F.col("user_id").isNotNull()), "review_ts", max_lateness)
+    unique = distinct_events_by_review_time(events.where(F.col("user_id").isNotNull()), max_lateness)
     # Session windows end gap after the last event, exclusive; one extra
     # microsecond makes an event exactly ``gap_seconds`` later continue it.
     session = F.session_window("review_ts", f"{gap_seconds} seconds 1 microsecond")

@@ -91,3 +91,17 @@ def warehouse_reconciliation(wh: Warehouse) -> DataFrame:
         F.max("expected").cast("bigint").alias("expected"), F.max("actual").cast("bigint").alias("actual")
     )
     return out.withColumn("passed", F.col("expected") == F.col("actual"))
+
+
+# DuckDB cross-check of ``duplicate_reviews`` over the raw ``rating_lines`` table.
+def _duplicate_reviews_sql():
+    from reviewlake.sources.ratings import PARSED_RATING_LINES_SQL
+
+    return (
+        "WITH parsed AS (" + PARSED_RATING_LINES_SQL + ")\n"
+        'SELECT "user", asin, review_date, count(*) AS copies, count(DISTINCT rating) AS distinct_ratings\n'
+        'FROM parsed GROUP BY "user", asin, review_date HAVING count(*) >= 2'
+    )
+
+
+DUPLICATE_REVIEWS_SQL = _duplicate_reviews_sql()

@@ -79,3 +79,34 @@ def read_ratings(spark: SparkSession, path: str, on_error: str = "fail") -> Data
         if bad:
             raise ValueError(f"bad ratings line ({bad[0]['reason']}) in {bad[0]['source']}: {bad[0]['value']!r}")
     return parse_rating_lines(lines).drop("line_id")
+
+
+# The same rules as DuckDB SQL over the raw ``rating_lines`` table, used to
+# cross-check the Spark job.
+RATING_LINES_CLASSIFIED_SQL = r"""
+WITH split AS (
+    SELECT line_id, source, value, string_split(value, ',') AS parts FROM rating_lines
+), checked AS (
+    SELECT *,
+        CASE
+            WHEN value = '' THEN 'blank'
+            WHEN len(parts) < 4 THEN 'short'
+            WHEN NOT coalesce(regexp_full_match(parts[3], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                              AND isfinite(TRY_CAST(parts[3] AS DOUBLE)), false) THEN 'bad_rating'
+            WHEN NOT coalesce(regexp_full_match(parts[4], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                              AND isfinite(TRY_CAST(parts[4] AS DOUBLE)), false) THEN 'bad_timestamp'
+        END AS reason
+    FROM split
+)
+"""
+
+PARSED_RATING_LINES_SQL = RATING_LINES_CLASSIFIED_SQL + r"""
+SELECT line_id, parts[1] AS "user", parts[2] AS asin,
+       CAST(trunc(CAST(parts[3] AS DOUBLE)) AS BIGINT) AS rating,
+       CAST(DATE '1970-01-01' + CAST(floor(CAST(parts[4] AS DOUBLE) / 86400) AS INTEGER) AS TIMESTAMP) AS review_date
+FROM checked WHERE reason IS NULL
+"""
+
+REJECTED_RATING_LINES_SQL = RATING_LINES_CLASSIFIED_SQL + r"""
+SELECT line_id, source, value, reason FROM checked WHERE reason IS NOT NULL
+"""

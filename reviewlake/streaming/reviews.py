@@ -147,10 +147,15 @@ def start_late_audit(events: DataFrame, out_path: str, checkpoint: str, threshol
     ).start(out_path)
 
 
-def _counted_windows(events: DataFrame, length: str, slide: str, watermark: str) -> DataFrame:
+def _counted_windows(events: DataFrame, length: str, slide: str, watermark: str, keep=None) -> DataFrame:
     """Events (once each) exploded to their windows, keeping an event in a
-    window only if it arrived at most 24 hours after the window's end."""
+    window only if it arrived at most 24 hours after the window's end.
+
+    ``keep`` filters events after the watermark is taken, so every event
+    still moves event time forward."""
     unique = distinct_events_by_review_time(events, watermark)
+    if keep is not None:
+        unique = unique.where(keep)
     windowed = unique.withColumn("w", F.window("review_ts", length, slide) if slide else F.window("review_ts", length))
     on_time = F.unix_micros("arrival_ts") <= F.unix_micros(F.col("w.end")) + F.lit(LATENESS_LIMIT_SECONDS * 1_000_000)
     return windowed.where(on_time)
@@ -176,7 +181,7 @@ def start_trending(events: DataFrame, out_path: str, checkpoint: str, top: int =
     ranking of each closed window runs in ``foreachBatch`` on that batch
     alone, written to a folder per batch so a retried batch replaces itself.
     """
-    counted = _counted_windows(events.where(F.col("asin").isNotNull()), "24 hours", "1 hour", "2881 minutes")
+    counted = _counted_windows(events, "24 hours", "1 hour", "2881 minutes", keep=F.col("asin").isNotNull())
     per_product = counted.groupBy("w", "asin").agg(F.count(F.lit(1)).alias("review_count"))
 
     def rank_batch(batch: DataFrame, batch_id: int):
@@ -197,7 +202,7 @@ def start_user_sessions(events: DataFrame, out_path: str, checkpoint: str, gap_s
     """Reviewer sessions: events more than ``gap_seconds`` apart start a new
     session (exactly the gap continues it).  Sessions are written once the
     watermark, ``max_lateness`` behind review time, passes their end."""
-    unique = distinct_events_by_review_time(events.where(F.col("user_id").isNotNull()), max_lateness)
+    unique = distinct_events_by_review_time(events, max_lateness).where(F.col("user_id").isNotNull())
     # Session windows end gap after the last event, exclusive; one extra
     # microsecond makes an event exactly ``gap_seconds`` later continue it.
     session = F.session_window("review_ts", f"{gap_seconds} seconds 1 microsecond")
@@ -257,3 +262,38 @@ def running_stats_view(table: DataFrame) -> DataFrame:
         "asin", F.col("review_count").cast("bigint"), (F.col("_sum") / F.col("review_count")).alias("avg_rating"),
         "min_rating", "max_rating", "first_review_ts", "last_review_ts",
     )
+
+
+# DuckDB statements of the stream results over the whole ``review_stream``
+# table, each event taken at its earliest delivery; used as cross-checks.
+FIRST_DELIVERIES_SQL = """
+WITH first_delivery AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts) AS _n FROM review_stream
+    ) WHERE _n = 1
+)
+"""
+
+LATE_REVIEWS_SQL = FIRST_DELIVERIES_SQL + """
+SELECT event_id, asin, review_ts, arrival_ts,
+       (epoch_us(arrival_ts) - epoch_us(review_ts)) / 1e6 AS delay_seconds
+FROM first_delivery
+WHERE epoch_us(arrival_ts) - epoch_us(review_ts) > 3600000000
+"""
+
+RUNNING_PRODUCT_STATS_SQL = FIRST_DELIVERIES_SQL + """
+SELECT asin, count(*) AS review_count, avg(rating) AS avg_rating, min(rating) AS min_rating,
+       max(rating) AS max_rating, min(review_ts) AS first_review_ts, max(review_ts) AS last_review_ts
+FROM first_delivery WHERE asin IS NOT NULL AND rating IS NOT NULL GROUP BY asin
+"""
+
+HOURLY_REVIEW_COUNTS_SQL = FIRST_DELIVERIES_SQL + """
+, bucketed AS (
+    SELECT *, to_timestamp(floor(epoch_us(review_ts) / 3600000000) * 3600) AS window_start FROM first_delivery
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS review_count,
+       avg(rating) AS avg_rating
+FROM bucketed
+WHERE arrival_ts <= window_start + INTERVAL 25 HOUR
+GROUP BY window_start
+"""

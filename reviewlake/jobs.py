@@ -460,3 +460,10 @@ def streaming_running_product_stats(spark, data_dir):
         _review_events(spark, data_dir), f"{root}/stats", f"{root}/checkpoint"
     ).awaitTermination()
     return reviews_stream.running_stats_view(spark.read.parquet(f"{root}/stats"))
+
+
+def review_volume_by_source(spark, data_dir):
+    """Ingest quality per ratings source file."""
+    return quality.review_volume_by_source(
+        ratings.classify_rating_lines(raw.rating_lines(spark, data_dir)), parse_catalogue_lines(spark, data_dir)
+    )

@@ -105,3 +105,24 @@ def _duplicate_reviews_sql():
 
 
 DUPLICATE_REVIEWS_SQL = _duplicate_reviews_sql()
+
+
+def review_volume_by_source(classified_lines: DataFrame, accepted_records: DataFrame) -> DataFrame:
+    """Per ratings source file: lines, accepted and rejected lines, accepted
+    lines whose product has an accepted catalogue record, and distinct
+    products among accepted lines.
+
+    ``classified_lines`` is the output of ``classify_rating_lines`` (a null
+    ``reason`` marks an accepted line).  The catalogue side is reduced to
+    distinct asins and marked with a flag, so each line is counted once.
+    """
+    known = accepted_records.select("asin").distinct().withColumn("_known", F.lit(1))
+    accepted = F.col("reason").isNull()
+    joined = classified_lines.join(known, "asin", "left")
+    return joined.groupBy("source").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(accepted, 1)).alias("accepted_lines"),
+        F.count(F.when(~accepted, 1)).alias("rejected_lines"),
+        F.count(F.when(accepted & F.col("_known").isNotNull(), 1)).alias("catalogued_lines"),
+        F.countDistinct(F.when(accepted, F.col("asin"))).alias("distinct_products"),
+    )

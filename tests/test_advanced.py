@@ -6,6 +6,7 @@ from collections import Counter, defaultdict, deque
 from itertools import combinations
 
 import numpy as np
+from datetime import timezone
 import pytest
 
 from reviewlake import jobs
@@ -227,6 +228,16 @@ def _usable_changes(data_dir):
     return out
 
 
+def _naive(values):
+    """Zoned timestamps as naive UTC, so Spark and pyarrow values compare."""
+    out = []
+    for x in values:
+        if getattr(x, "tzinfo", None) is not None:
+            x = x.astimezone(timezone.utc).replace(tzinfo=None)
+        out.append(x)
+    return tuple(out)
+
+
 def test_upsert_and_history(spark, odd_dir):
     meta = parse_catalogue(load(odd_dir, "catalog_lines"))
     start = {}
@@ -245,8 +256,7 @@ def test_upsert_and_history(spark, odd_dir):
         else:
             want[a] = (fields["title"], fields["price"], fields["brand"], c["changed_at"])
     got = {r[0]: tuple(r[1:]) for r in jobs.upsert_catalogue_changes(spark, odd_dir).collect()}
-    norm = lambda t: t[:3] + (t[3].replace(tzinfo=None) if t[3] is not None and t[3].tzinfo else t[3],)  # noqa
-    assert {k: norm(v) for k, v in got.items()} == {k: norm(v) for k, v in want.items()}
+    assert {k: _naive(v) for k, v in got.items()} == {k: _naive(v) for k, v in want.items()}
 
     from datetime import datetime, timezone
     events = defaultdict(list)
@@ -265,8 +275,7 @@ def test_upsert_and_history(spark, odd_dir):
                 nxt = evs[i + 1][0] if i + 1 < len(evs) else None
                 want[(a, version)] = (at, nxt, rec["title"], rec["price"], rec["brand"], cid)
     got = {(r[0], r[1]): tuple(r[2:]) for r in jobs.product_history_versions(spark, odd_dir).collect()}
-    strip = lambda t: tuple(x.replace(tzinfo=None) if hasattr(x, "tzinfo") and x is not None and x.tzinfo else x for x in t)  # noqa
-    assert {k: strip(v) for k, v in got.items()} == {k: strip(v) for k, v in want.items()}
+    assert {k: _naive(v) for k, v in got.items()} == {k: _naive(v) for k, v in want.items()}
 
 
 def _first_deliveries(data_dir):

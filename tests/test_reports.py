@@ -276,3 +276,21 @@ def test_index_equals_single_anchor_queries(spark, odd_dir, kind):
         single = [tuple(r) for r in recommend.recommend(wh, kind, anchor, limit=k).orderBy("position").collect()]
         mine = [tuple(r)[1:] for r in sorted(by_anchor.get(anchor, []), key=lambda r: r["position"])]
         assert mine == single, (kind, anchor)
+
+
+def test_review_volume_by_source(spark, odd_dir, m):
+    from tests.model import load, rating_reason
+    cat_asins = {r["asin"] for r in m.meta}
+    want = defaultdict(lambda: [0, 0, 0, 0, set()])
+    for row in load(odd_dir, "rating_lines"):
+        w = want[row["source"]]
+        w[0] += 1
+        if rating_reason(row["value"]) is None:
+            asin = row["value"].split(",")[1]
+            w[1] += 1
+            w[3] += asin in cat_asins
+            w[4].add(asin)
+        else:
+            w[2] += 1
+    got = {r[0]: tuple(r[1:]) for r in jobs.review_volume_by_source(spark, odd_dir).collect()}
+    assert got == {s: (a, b, c, d, len(e)) for s, (a, b, c, d, e) in want.items()}

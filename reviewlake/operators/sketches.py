@@ -109,21 +109,25 @@ def stratified_review_sample(wh: Warehouse, per_rating: int = 1000, seed: int =
 
 
 def similar_products_minhash(
-    wh: Warehouse, threshold: float = 0.3, bands: int = 25, rows_per_band: int = 4, seed: int = 17
+    wh: Warehouse, threshold: float = 0.3, bands: int = 25, rows_per_band: int = 4, seed: int = 17,
+    min_reviewers: int = 5,
 ) -> DataFrame:
     """Product pairs whose reviewer sets have Jaccard index >= ``threshold``.
 
     Candidates come from banded MinHash (``bands * rows_per_band`` hash
     functions, each a plain ``min`` aggregate per product); a pair with
-    Jaccard 0.7 shares a band with probability above 0.999.  Each candidate
-    is then scored exactly by joining the smaller reviewer set to the other.
+    Jaccard 0.7 shares a band with probability above 0.999.  Only products
+    with at least ``min_reviewers`` reviewers are bucketed: products with one
+    or two reviewers (often the same prolific one) would otherwise fill one
+    bucket with near-arbitrary pairs.  Each candidate is then scored exactly
+    by joining the smaller reviewer set to the other.
     """
     pairs = wh.fact.select("user", "asin").distinct()
     n_hashes = bands * rows_per_band
     signature = pairs.groupBy("asin").agg(
         *[F.min(F.xxhash64(F.col("user"), F.lit(seed + i))).alias(f"_h{i}") for i in range(n_hashes)],
         F.count(F.lit(1)).alias("_size"),
-    )
+    ).where(F.col("_size") >= min_reviewers)
     band_keys = F.array(
         *[
             F.struct(

@@ -41,3 +41,8 @@ def odd_dir():
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def data_dir(request):
     return os.path.join(data_root(), request.param)
+
+
+@pytest.fixture(scope="session")
+def data_root_small():
+    return os.path.join(data_root(), "sf0.001")

@@ -327,3 +327,24 @@ def test_stream_fact_ingest_audit_and_running_stats(spark, odd_dir, m):
         r = got[a]
         assert r["review_count"] == len(evs) and math.isclose(r["avg_rating"], sum(ratings) / len(ratings))
         assert (r["min_rating"], r["max_rating"]) == (min(ratings), max(ratings))
+
+
+def test_refresh_and_upsert_are_idempotent(spark, data_root_small):
+    from reviewlake import workspace
+    from reviewlake.plans import build, catalogue_changes, refresh
+    from reviewlake.sources import raw, storage
+
+    data_dir = data_root_small
+    root = workspace.fresh_folder(spark, "idempotence")
+    build.build_review_warehouse(raw.rating_lines(spark, data_dir), raw.catalog_lines(spark, data_dir), root)
+    meta = storage.read_table(spark, root, build.METADATA_STAGING)
+    first = sorted(refresh.refresh_warehouse(spark, root, raw.review_stream(spark, data_dir), meta).collect())
+    fact_rows = storage.read_table(spark, root, "product_review_record_fact").count()
+    second = sorted(refresh.refresh_warehouse(spark, root, raw.review_stream(spark, data_dir), meta).collect())
+    assert first == second
+    assert storage.read_table(spark, root, "product_review_record_fact").count() == fact_rows
+
+    lines, changes = raw.catalog_lines(spark, data_dir), raw.catalog_changes(spark, data_dir)
+    once = sorted(catalogue_changes.upsert_catalogue_changes(lines, changes, root).collect())
+    twice = sorted(catalogue_changes.upsert_catalogue_changes(lines, changes, root).collect())
+    assert once == twice

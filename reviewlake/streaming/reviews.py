@@ -21,7 +21,7 @@ from reviewlake import schemas, workspace
 from reviewlake.functions import columns as C
 from reviewlake.operators.ordering import asc, desc, top_per_group
 
-REDELIVERY_WINDOW = "7 hours"
+REDELIVERY_WINDOW = "1 day"
 LATENESS_LIMIT_SECONDS = 24 * 3600
 
 

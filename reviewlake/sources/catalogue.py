@@ -23,15 +23,21 @@ def _parsed_schema(key_fields):
 
 def classify_catalogue_lines(lines: DataFrame, key_columns=("line_id",), text_column="value") -> DataFrame:
     """Parse every line: key columns, ``status``, the seven typed fields and,
-    for lines that were not accepted, their text as ``rejected_value``."""
+    for lines that were not accepted, their text as ``rejected_value``.
+
+    Decoding is the costly step (long related-product lists), so lines are
+    first spread evenly over all cores of the cluster: a catalogue stored as
+    a few large files would otherwise be decoded by a few tasks.
+    """
     keys = list(key_columns)
     key_fields = [lines.schema[name] for name in keys]
     parse = literals.parse_batches
+    spread = lines.sparkSession.sparkContext.defaultParallelism
 
     def run(batches):
         return parse(batches, key_columns=keys, text_column=text_column)
 
-    return lines.select(*keys, text_column).mapInPandas(run, _parsed_schema(key_fields))
+    return lines.select(*keys, text_column).repartition(spread).mapInPandas(run, _parsed_schema(key_fields))
 
 
 def parse_catalogue_lines(lines: DataFrame) -> DataFrame:

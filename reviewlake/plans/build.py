@@ -106,3 +106,11 @@ def build_review_warehouse(rating_lines: DataFrame, catalog_lines: DataFrame, ro
     summary = W.check_not_empty(wh.tables())
     summary.write.mode("overwrite").parquet(storage.table_location(root, SUMMARY))
     return spark.read.parquet(storage.table_location(root, SUMMARY))
+
+
+def build_warehouse(spark: SparkSession, ratings_path: str, metadata_path: str, root: str) -> DataFrame:
+    """The whole job from raw text files: headerless ratings files and
+    catalogue files with one Python dict literal per line."""
+    return build_review_warehouse(
+        ratings.lines_from_text(spark, ratings_path), catalogue.catalogue_lines_from_text(spark, metadata_path), root
+    )

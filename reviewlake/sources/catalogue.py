@@ -67,10 +67,30 @@ def read_product_metadata(spark: SparkSession, path: str, on_error: str = "fail"
     """
     if on_error not in ("fail", "drop"):
         raise ValueError("on_error must be 'fail' or 'drop'")
-    lines = spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), "value")
-    parsed = classify_catalogue_lines(lines)
+    parsed = classify_catalogue_lines(catalogue_lines_from_text(spark, path))
     if on_error == "fail":
         bad = parsed.where(F.col("status") == literals.UNPARSABLE).limit(1).collect()
         if bad:
             raise ValueError(f"catalogue line does not parse: {bad[0]['rejected_value']!r}")
-    return parsed.where(F.col("status") == ACCEPTED).select(*schemas.REQUIRED_KEYS)
+    return keep_required_columns(require_brand(require_keys(parsed)))
+
+
+def require_keys(classified: DataFrame) -> DataFrame:
+    """Keep records that parsed and carry all seven required keys (a key
+    present with a None value counts as present)."""
+    return classified.where(~F.col("status").isin(literals.UNPARSABLE, literals.MISSING_KEY))
+
+
+def require_brand(classified: DataFrame) -> DataFrame:
+    """Keep records whose brand is a string with a non-white-space character."""
+    return classified.where(F.col("status") == ACCEPTED)
+
+
+def keep_required_columns(records: DataFrame) -> DataFrame:
+    """Drop everything but the seven kept keys (the image URL and others)."""
+    return records.select(*schemas.REQUIRED_KEYS)
+
+
+def catalogue_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """Raw catalogue text files -> ``line_id, value``."""
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), "value")

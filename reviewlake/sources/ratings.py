@@ -65,7 +65,7 @@ def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_ratings(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
+def read_ratings(spark: SparkSession, path: str, on_error: str = "fail", tz: str = "UTC") -> DataFrame:
     """Read headerless ratings files into ``user, asin, rating, review_date``.
 
     ``on_error='fail'`` raises on the first rejected line, quoting it;
@@ -78,7 +78,8 @@ def read_ratings(spark: SparkSession, path: str, on_error: str = "fail") -> Data
         bad = rejected_rating_lines(lines).limit(1).collect()
         if bad:
             raise ValueError(f"bad ratings line ({bad[0]['reason']}) in {bad[0]['source']}: {bad[0]['value']!r}")
-    return parse_rating_lines(lines).drop("line_id")
+    accepted = classify_rating_lines(lines).where(F.col("reason").isNull()).select("value")
+    return derive_review_date(cast_rating(split_rating_fields(accepted)), tz)
 
 
 # The same rules as DuckDB SQL over the raw ``rating_lines`` table, used to
@@ -110,3 +111,30 @@ FROM checked WHERE reason IS NULL
 REJECTED_RATING_LINES_SQL = RATING_LINES_CLASSIFIED_SQL + r"""
 SELECT line_id, source, value, reason FROM checked WHERE reason IS NOT NULL
 """
+
+
+def split_rating_fields(lines: DataFrame) -> DataFrame:
+    """Text lines -> ``user, asin, rating, timestamp`` as strings (fields
+    past the fourth ignored; missing fields null)."""
+    parts = F.split(F.col("value"), ",", -1)
+    return lines.select(
+        F.get(parts, 0).alias("user"), F.get(parts, 1).alias("asin"),
+        F.get(parts, 2).alias("rating"), F.get(parts, 3).alias("timestamp"),
+    )
+
+
+def derive_review_date(df: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Replace the epoch-seconds ``timestamp`` text by ``review_date``: midnight
+    (timestamp_ntz) of the day containing it in time zone ``tz``."""
+    seconds = C.to_double(F.col("timestamp"))
+    if tz == "UTC":
+        day = C.day_from_epoch_seconds(seconds)
+    else:
+        local = F.from_utc_timestamp(F.timestamp_seconds(seconds), tz)
+        day = F.to_date(local).cast("timestamp_ntz")
+    return df.withColumn("review_date", day).drop("timestamp")
+
+
+def cast_rating(df: DataFrame) -> DataFrame:
+    """Rating text -> bigint, truncating toward zero (4.7 -> 4); no range check."""
+    return df.withColumn("rating", C.truncate_to_long(C.to_double(F.col("rating"))))

@@ -110,3 +110,13 @@ def register_views(tables: dict) -> None:
     """Expose DataFrames as temporary views under their table names."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
+
+
+def run_sql(spark: SparkSession, tables: dict, text: str, args: dict = None) -> DataFrame:
+    """Run SQL over ``tables`` (exposed as views) with bound parameters.
+
+    Values are passed as named parameters (``:anchor``), never formatted
+    into the SQL text.
+    """
+    register_views(tables)
+    return spark.sql(text, args=args or {})

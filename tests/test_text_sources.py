@@ -69,3 +69,19 @@ def test_build_from_text_files(spark, text_inputs):
     assert summary["product_review_record_fact"] == 3
     assert summary["product_dimension"] == 2
     assert summary["product_sales_rank_by_category_dimension"] == 1
+
+
+def test_sql_over_warehouse_views_with_parameters(spark, odd_dir):
+    from reviewlake import jobs
+    from reviewlake.sources import storage
+
+    wh = jobs.warehouse(spark, odd_dir)
+    anchor = wh.products.select("asin").first()["asin"]
+    text = (
+        "SELECT p.asin, s.review_count FROM product_dimension p "
+        "JOIN product_review_dimension s ON p.asin = s.asin WHERE p.asin = :anchor"
+    )
+    rows = storage.run_sql(spark, wh.tables(), text, {"anchor": anchor}).collect()
+    assert rows and all(r["asin"] == anchor for r in rows)
+    # A quote in the value is data, not SQL.
+    assert storage.run_sql(spark, wh.tables(), text, {"anchor": "x' OR '1'='1"}).count() == 0

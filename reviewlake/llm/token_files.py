@@ -99,18 +99,22 @@ def unpack(record, first: int = 0, last: int | None = None) -> np.ndarray:
 class WordEncoder(dict):
     """Token ids by word, for tokenizers that never join text across white space.
 
-    Words are looked up once and kept up to ``most`` of them; then the table
-    starts anew.  Plain words share one entry in any case and with any final mark.
+    A plain word is a stem, which it shares with other cases of the word, and the
+    marks behind it; both are tokenized once.  Any other word is a piece of its
+    own.  A word's value is its stem's number and its marks' number in one integer.
+    Words and stems are kept up to a limit, then forgotten.
     """
 
     PLAIN = re.compile(r"([a-zß-öø-ɏ]+)([.,!?|%&*$#]*)")
+    #: Numbers from here on are stems, the rest are other pieces.
+    STEMS = 1 << 24
 
-    def __init__(self, path: str, most: int = 300_000):
+    def __init__(self, path: str, most_words: int = 300_000, most_stems: int = 600_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.tokenizer, self.most_words, self.most_stems = Tokenizer.from_file(path), most_words, most_stems
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -118,51 +122,61 @@ class WordEncoder(dict):
 
     def reset(self):
         self.clear()
-        self.new, self.stems, self.marks = [], {}, {}
-        self.lengths, self.flat = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.stems, self.new, self.others = {}, [], {"": 0}
+        self.stem_ids, self.other_ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        self.stem_sizes, self.other_sizes = [np.zeros(0, np.int64)], [0]
+
+    def _piece(self, text: str) -> int:
+        if text not in self.others:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            self.other_ids.append(np.array(ids, np.int64))
+            self.other_sizes.append(len(ids))
+            self.others[text] = len(self.others)
+        return self.others[text]
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = at = len(self)
-        self.new.append(word)
-        return at
-
-    def encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        text = word.decode()
+        plain = self.PLAIN.fullmatch(text.lower())
+        if plain:
+            stem, marks = plain.groups()
+            number = self.stems.get(stem)
+            if number is None:
+                self.stems[stem] = number = len(self.stems)
+                self.new.append(stem)
+            value = self.STEMS + number | self._piece(marks) << 32
+        else:
+            value = self._piece(text)
+        self[word] = value
+        return value
 
     def _learn(self):
-        parts = [(word, self.PLAIN.fullmatch(word.lower())) for word in (w.decode() for w in self.new)]
-        stems = list({m[1] for _, m in parts if m and m[1] not in self.stems})
-        for i in range(0, len(stems), 1000):
-            ids = self.encode(" ".join(stems[i:i + 1000]))
-            cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-            self.stems.update((s, ids[a:b]) for s, a, b in zip(stems[i:i + 1000], [0, *cuts[:-1]], cuts, strict=True))
-        found = []
-        for word, m in parts:
-            if m and m[2] not in self.marks:
-                self.marks[m[2]] = self.encode(m[2])
-            found.append(self.stems[m[1]] + self.marks[m[2]] if m else self.encode(word))
-        self.lengths = np.concatenate([self.lengths, np.fromiter(map(len, found), np.int64, len(found))])
-        self.flat = np.concatenate([self.flat, np.fromiter((i for ids in found for i in ids), np.int64)])
+        """Tokenize the new stems; each ends with a token that ends a word."""
+        for i in range(0, len(self.new), 5000):
+            ids = np.array(self.tokenizer.encode(" ".join(self.new[i:i + 5000]), add_special_tokens=False).ids, np.int64)
+            self.stem_ids.append(ids)
+            self.stem_sizes.append(np.diff(np.flatnonzero(self.ends[ids]), prepend=-1))
         self.new = []
+        for name in ("stem_ids", "stem_sizes", "other_ids"):
+            setattr(self, name, [np.concatenate(getattr(self, name))])
 
     def documents(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts with ``end_id`` behind each, and the number of ids of each."""
-        if len(self) > self.most:
+        if len(self.stems) > self.most_stems or len(self.others) > self.most_words:
             self.reset()
-        words, counts = [], []
-        for text in texts:
-            own = list(map(self.__getitem__, text.split()))
-            words.append(np.array(own, np.int64))
-            counts.append(len(own))
-        if self.new:
-            self._learn()
-        words = np.concatenate(words) if words else np.zeros(0, np.int64)
-        starts = np.concatenate([[0], np.cumsum(self.lengths)])
-        sizes = self.lengths[words]
+        elif len(self) > self.most_words:
+            self.clear()
+        found = [np.array(list(map(self.__getitem__, text.split())), np.int64) for text in texts]
+        self._learn()
+        words = np.concatenate([*found, np.zeros(0, np.int64)])
+        pieces = np.stack([words & 0xFFFFFFFF, words >> 32], 1).reshape(-1)
+        pieces -= np.where(pieces >= self.STEMS, self.STEMS - len(self.other_sizes), 0)
+        lengths = np.concatenate([self.other_sizes, self.stem_sizes[0]])
+        flat = np.concatenate([self.other_ids[0], self.stem_ids[0]])
+        sizes = lengths[pieces]
         after = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.flat[np.repeat(starts[words] - after[:-1], sizes) + np.arange(after[-1])]
-        edges = np.cumsum(counts)
-        return np.insert(ids, after[edges], end_id), np.diff(after[np.concatenate([[0], edges])]) + 1
+        ids = flat[np.repeat((np.cumsum(lengths) - lengths)[pieces] - after[:-1], sizes) + np.arange(after[-1])]
+        edges = after[2 * np.cumsum([0, *map(len, found)])]
+        return np.insert(ids, edges[1:], end_id), np.diff(edges) + 1
 
 
 _encoders: dict[str, WordEncoder] = {}

@@ -3,9 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
-BLANKS = " \t\n\x0b\x0c\r"
-
 
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once per row.
@@ -17,9 +14,8 @@ def let(value: Column, body) -> Column:
 
 
 def words(text: Column) -> Column:
-    """Array of the runs of non-blank characters; empty for null and blank text."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+    """Array of the runs of characters other than ASCII white space; empty for null and blank text."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
 def windows(items: Column, width: int) -> Column:

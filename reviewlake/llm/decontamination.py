@@ -33,8 +33,8 @@ def _plain(text: Column) -> Column:
 
 
 def template_words(text: Column) -> Column:
-    numbers = F.regexp_replace(_plain(text), r"[$€£+-]?\d[^\x20\x09-\x0D]*", NUMBER)
-    units = F.regexp_replace(numbers, rf"(?<={NUMBER} )(?:{UNITS})(?![^\x20\x09-\x0D.])", UNIT)
+    numbers = F.regexp_replace(_plain(text), r"\d[^\x20\x09-\x0D]*", NUMBER)
+    units = F.regexp_replace(numbers, rf"{NUMBER} (?:{UNITS})(?![^\x20\x09-\x0D.])", f"{NUMBER} {UNIT}")
     names = F.regexp_replace(units, rf"\p{{Lu}}(?<=[\p{{L}}{NUMBER}{UNIT}] .)[\p{{L}}'’-]*", NAME)
     return words(F.translate(F.lower(names), ".", ""))
 

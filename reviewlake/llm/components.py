@@ -6,6 +6,17 @@ from pyspark.sql import functions as F
 from reviewlake import workspace
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to shared storage and read back.
+
+    Unlike a checkpoint, the table knows its true size.  Estimates would multiply
+    with every join of every round until they no longer fit in memory.
+    """
+    path = workspace.fresh_folder(rows.sparkSession, "components")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Label the nodes of ``links`` (a, b) with the least node they can reach.
 
@@ -13,24 +24,24 @@ def connected(links: DataFrame) -> DataFrame:
     neighbour, and that neighbour's own choice, and the links are redrawn
     between the merged nodes; links inside a merged node vanish.  The graph
     shrinks by a factor each round until no link is left, however long its
-    chains are.  Every round is checkpointed, so a lost executor costs no more
+    chains are.  Every round is written, so a lost executor costs no more
     than the round at hand.
     """
-    links = workspace.materialize(
+    links = stored(
         links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     labels = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("component", F.col("node"))
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         step = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("up"))
         further = step.select(F.col("node").alias("up"), F.col("up").alias("top"))
-        step = workspace.materialize(step.join(further, "up").select("node", "top"))
-        labels = workspace.materialize(
+        step = stored(step.join(further, "up").select("node", "top"))
+        labels = stored(
             labels.join(step.withColumnRenamed("node", "component"), "component", "left")
             .select("node", F.coalesce("top", "component").alias("component")))
         ends = (
             links.join(step.select(F.col("node").alias("a"), F.col("top").alias("top_a")), "a")
             .join(step.select(F.col("node").alias("b"), F.col("top").alias("top_b")), "b")
         )
-        links = workspace.materialize(
+        links = stored(
             ends.where("top_a <> top_b").select(F.least("top_a", "top_b").alias("a"), F.greatest("top_a", "top_b").alias("b")).distinct())
     return labels

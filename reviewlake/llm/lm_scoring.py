@@ -54,24 +54,28 @@ def ngrams(text: bytes, order: int) -> list[np.ndarray]:
     return found
 
 
+def _distinct(grams: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of a chunk in ascending order and their counts, all words first."""
+    found, counts = np.unique(np.concatenate([*(g for each in grams for g in each), np.zeros(0, np.uint64)]), return_counts=True)
+    return np.insert(found, 0, ALL_WORDS), np.insert(counts, 0, sum(len(each[0]) for each in grams))
+
+
 def _requests(order: int, parts: int):
+    cuts = np.array([(p << 64) // parts for p in range(1, parts)], np.uint64)
+
     def asked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        grams = [g for text in rows["text"] for g in ngrams(text, order)]
-        total = sum(len(text.split()) for text in rows["text"])
-        grams, counts = np.unique(np.concatenate([*grams, np.zeros(0, np.uint64)]), return_counts=True)
-        grams, counts = np.insert(grams, 0, ALL_WORDS), np.insert(counts, 0, total)
-        cuts = np.searchsorted(grams, np.array([(p << 64) // parts for p in range(1, parts)], np.uint64))
-        spans = list(zip([0, *cuts], [*cuts, len(grams)]))
+        grams, counts = _distinct([ngrams(text, order) for text in rows["text"]])
+        edges = [0, *np.searchsorted(grams, cuts), len(grams)]
         return pd.DataFrame({
-            "chunk": key[0], "part": range(parts), "grams": [grams[a:b].tobytes() for a, b in spans],
-            "counts": [counts[a:b].astype("<u8").tobytes() for a, b in spans],
+            "chunk": key[0], "part": range(parts), "grams": [grams[a:b].tobytes() for a, b in zip(edges, edges[1:])],
+            "counts": [counts[a:b].astype("<u8").tobytes() for a, b in zip(edges, edges[1:])],
         })
 
     return asked
 
 
 def _totals(rows: pd.DataFrame) -> pd.DataFrame:
-    """One partition of the count table, and its answers to the chunks."""
+    """One partition of the count table, and its answers to the chunks in the order they asked."""
     asked = [np.frombuffer(g, "<u8") for g in rows["grams"]]
     grams, place = np.unique(np.concatenate(asked), return_inverse=True)
     counts = np.concatenate([np.frombuffer(c, "<u8") for c in rows["counts"]])
@@ -79,9 +83,7 @@ def _totals(rows: pd.DataFrame) -> pd.DataFrame:
     totals = np.bincount(place, counts, len(grams)).astype("<u8")
     ends = np.cumsum([len(a) for a in asked])
     return pd.DataFrame({
-        "chunk": rows["chunk"], "part": rows["part"], "grams": rows["grams"],
-        "totals": [totals[place[b - len(a):b]].tobytes() for a, b in zip(asked, ends)],
-    })
+        "chunk": rows["chunk"], "part": rows["part"], "totals": [totals[place[b - len(a):b]].tobytes() for a, b in zip(asked, ends)]})
 
 
 def score(grams: list[np.ndarray], known: np.ndarray, totals: np.ndarray) -> float:
@@ -101,10 +103,9 @@ def score(grams: list[np.ndarray], known: np.ndarray, totals: np.ndarray) -> flo
 
 def _scores(order: int):
     def scored(documents: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        answers = answers.sort_values("part")
-        known = np.frombuffer(b"".join(answers["grams"]), "<u8")
-        totals = np.frombuffer(b"".join(answers["totals"]), "<u8").astype(np.int64)
         found = [ngrams(text, order) for text in documents["text"]]
+        known, _ = _distinct(found)
+        totals = np.frombuffer(b"".join(answers.sort_values("part")["totals"]), "<u8").astype(np.int64)
         n = np.array([len(g[0]) for g in found], np.int64)
         sums = np.array([score(g, known, totals) if len(g[0]) else 0.0 for g in found])
         means = pd.Series(np.where(n > 0, sums / np.maximum(n, 1), np.nan)).astype(object).where(n > 0, None)
@@ -123,6 +124,6 @@ def backoff_scores(documents: DataFrame, order: int = 2, chunk_bytes: int = CHUN
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"), "doc_id", text.alias("text"),
     ).repartition("chunk")
     asked = dealt.groupBy("chunk").applyInPandas(_requests(order, chunks), "chunk long, part long, grams binary, counts binary")
-    answers = asked.groupBy("part").applyInPandas(_totals, "chunk long, part long, grams binary, totals binary")
+    answers = asked.groupBy("part").applyInPandas(_totals, "chunk long, part long, totals binary")
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
         _scores(order), "doc_id long, n_words long, log_score double, mean_log_score double")

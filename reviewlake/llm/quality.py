@@ -116,8 +116,8 @@ class QualityModel:
         """Probability that the text is of good quality."""
         @F.pandas_udf("double")
         def each(texts: pd.Series) -> pd.Series:
-            rows = np.array([pooled(t, self.vectors) for t in texts], np.float32).reshape(len(texts), -1)
-            return pd.Series(self.probabilities(rows) if len(texts) else [], dtype="float64")
+            rows = np.array([pooled(t, self.vectors) for t in texts], np.float32).reshape(-1, 2 * SIZE + 2)
+            return pd.Series(self.probabilities(rows))
 
         return each(F.coalesce(text, F.lit("")))
 
@@ -169,6 +169,6 @@ def train(documents: DataFrame, labelled: DataFrame, most: int = MOST_LABELLED)
     # The sample is bounded by ``most`` and 12 bytes a row.
     chosen = documents.join(F.broadcast(sample), "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "quality")
     table = chosen.select("quality", "text").mapInPandas(features, "quality int, row array<float>").toPandas()
-    rows = np.array(table["row"].tolist(), np.float32).reshape(len(table), -1)
+    rows = np.array(table["row"].tolist(), np.float32).reshape(-1, 2 * SIZE + 2)
     order = np.lexsort(rows.T) if len(rows) else []  # the order of arrival may differ from run to run
     return fit(vectors, rows[order], table["quality"].to_numpy(np.float64)[order])

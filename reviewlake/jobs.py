@@ -437,11 +437,9 @@ def stream_reviews_into_fact(spark, data_dir):
     """Stream reviews into a fresh day-partitioned fact table; return its rows."""
     root = workspace.fresh_folder(spark, "stream_reviews_into_fact")
     asins = workspace.materialize(parse_catalogue_lines(spark, data_dir).select("asin").distinct())
-    queries = reviews_stream.start_fact_ingest(
+    reviews_stream.start_fact_ingest(
         _review_events(spark, data_dir), asins, f"{root}/fact", f"{root}/rejected", f"{root}/checkpoint"
-    )
-    for query in queries:
-        query.awaitTermination()
+    ).awaitTermination()
     fact = spark.read.parquet(f"{root}/fact")
     return fact.select("event_id", "user", "asin", "rating", "review_date", "review_year", "review_month", "review_day")
 
@@ -450,7 +448,7 @@ def streaming_late_review_audit(spark, data_dir):
     """Stream events that first arrived more than an hour after they were written."""
     root = workspace.fresh_folder(spark, "streaming_late_review_audit")
     reviews_stream.start_late_audit(_review_events(spark, data_dir), f"{root}/late", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/late")
+    return spark.read.parquet(f"{root}/late").drop("batch")
 
 
 def streaming_running_product_stats(spark, data_dir):
@@ -459,7 +457,28 @@ def streaming_running_product_stats(spark, data_dir):
     reviews_stream.start_running_product_stats(
         _review_events(spark, data_dir), f"{root}/stats", f"{root}/checkpoint"
     ).awaitTermination()
-    return reviews_stream.running_stats_view(spark.read.parquet(f"{root}/stats"))
+    return reviews_stream.running_stats_view(reviews_stream.latest(spark, f"{root}/stats", "asin"))
+
+
+def streaming_review_counts_hourly(spark, data_dir):
+    """Reviews per hour of review time, counted from the review stream."""
+    root = workspace.fresh_folder(spark, "streaming_review_counts_hourly")
+    reviews_stream.start_hourly_counts(_review_events(spark, data_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return reviews_stream.latest(spark, f"{root}/out", "window_start")
+
+
+def streaming_trending_products(spark, data_dir):
+    """The most reviewed products of every sliding day of the review stream."""
+    root = workspace.fresh_folder(spark, "streaming_trending_products")
+    reviews_stream.start_trending(_review_events(spark, data_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return reviews_stream.latest(spark, f"{root}/out", "window_start")
+
+
+def streaming_user_sessions(spark, data_dir):
+    """Each reviewer's sessions in the review stream."""
+    root = workspace.fresh_folder(spark, "streaming_user_sessions")
+    reviews_stream.start_user_sessions(_review_events(spark, data_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return reviews_stream.latest(spark, f"{root}/out", "user_id")
 
 
 def review_volume_by_source(spark, data_dir):

@@ -1,28 +1,32 @@
 """Structured Streaming jobs over review events.
 
-Events carry ``event_id, user_id, asin, rating, review_ts, arrival_ts``.
-Redeliveries of an event (up to six hours apart) are dropped by a small
-stateful operator that keeps each event's earliest delivery, with an
-event-time timeout that bounds its state.  Windowed counts use event-time watermarks on
-``review_ts`` that are long enough never to drop an event the lateness rule
-still counts; the lateness rule itself (arrival at most 24 hours after the
-window ends) is an explicit filter, so results do not depend on how the
-stream is cut into micro-batches.
-
-Every ``start_*`` function returns a running ``StreamingQuery`` writing to a
-sink with its own checkpoint, so a stopped job resumes where it left off.
+Events carry ``event_id, user_id, asin, rating, review_ts, arrival_ts`` and may be
+delivered more than once.  Every job starts with the same step on each
+micro-batch: ``new_events`` keeps an event's earliest delivery in the batch, drops
+events that earlier batches had, and stores the rest as part of the job's clean
+event table, in a folder named after the batch.  A retried batch overwrites its
+own folder, so a stop at any point neither loses nor repeats an event, and no
+event is too late to be seen.
+
+Windows and sessions are computed again from the clean table where a batch
+touches them.  Results are written per batch too; ``latest`` reads the newest
+result of each window, user or product.
+
+Every ``start_*`` function returns a running ``StreamingQuery`` with its own
+checkpoint, so a stopped job resumes where it left off.
 """
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlake import schemas, workspace
 from reviewlake.functions import columns as C
 from reviewlake.operators.ordering import asc, desc, top_per_group
+from reviewlake.plans.refresh import first_deliveries
 
-REDELIVERY_WINDOW = "1 day"
 LATENESS_LIMIT_SECONDS = 24 * 3600
+CLEAN_EVENTS = T.StructType([*schemas.REVIEW_STREAM.fields, T.StructField("review_day", T.StringType()), T.StructField("batch", T.LongType())])
 
 
 def read_review_stream(spark: SparkSession, folder: str, file_glob: str = None,
@@ -39,61 +43,44 @@ def read_review_stream(spark: SparkSession, folder: str, file_glob: str = None,
     return reader.parquet(folder)
 
 
-def _first_delivery(retention_ms):
-    """``applyInPandasWithState`` body: emit the earliest delivery of each
-    event id once, remember the id until the arrival-time watermark has
-    moved ``retention_ms`` on, and ignore later deliveries."""
+def clean_events(spark: SparkSession, folder: str, before: int, days: list = None) -> DataFrame:
+    """Stored events of the batches up to but without ``before``, of the given review days only if any are given."""
+    if not workspace.table_exists(spark, folder):
+        return spark.createDataFrame([], CLEAN_EVENTS)
+    stored = spark.read.schema(CLEAN_EVENTS).parquet(folder).where(F.col("batch") < before)
+    return stored if days is None else stored.where(F.col("review_day").isin(days))
 
-    def run(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [f for f in frames if len(f)]
-        if state.exists or not frames:
-            return
-        rows = pd.concat(frames) if len(frames) > 1 else frames[0]
-        first = rows.sort_values("arrival_ts", kind="stable").head(1)
-        state.update((True,))
-        state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + retention_ms)
-        yield first
 
-    return run
+def review_days(events: DataFrame) -> list:
+    """The review days of a batch; bounded by the calendar."""
+    return [row[0] for row in events.select("review_day").distinct().collect()]
 
 
-def _delay_ms(delay: str) -> int:
-    amount, unit = delay.split()[0], delay.split()[1]
-    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(float(amount) * seconds * 1000)
+def new_events(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """Store and return the events of a micro-batch that no earlier batch had.
 
-
-def distinct_events(events: DataFrame, retention: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Each event once, as its earliest delivery; later deliveries are dropped.
-
-    A small stateful operator keyed by ``event_id`` keeps the earliest row
-    of a micro-batch and remembers the id until the arrival-time watermark
-    has moved ``retention`` past the delivery, which bounds the state.
+    Copies of an event share its review day, so only those days are looked up.
     """
-    return events.withWatermark("arrival_ts", retention).groupBy("event_id").applyInPandasWithState(
-        _first_delivery(_delay_ms(retention)),
-        schemas.REVIEW_STREAM,
-        "seen boolean",
-        "append",
-        "EventTimeTimeout",
-    )
+    spark = batch.sparkSession
+    first = first_deliveries(batch).withColumn("review_day", F.date_format(C.day_from_timestamp(F.col("review_ts")), "yyyy-MM-dd"))
+    seen = clean_events(spark, folder, batch_id, review_days(first) if batch_id else [])
+    part = f"{folder}/batch={batch_id}"
+    first.join(seen.select("event_id"), "event_id", "left_anti").write.mode("overwrite").partitionBy("review_day").parquet(part)
+    return spark.read.schema(T.StructType(CLEAN_EVENTS.fields[:-1])).parquet(part)
 
 
-def distinct_events_by_review_time(events: DataFrame, delay: str) -> DataFrame:
-    """Each event once, for jobs that window by review time.
+def _start(events: DataFrame, checkpoint: str, available_now: bool, handle):
+    """Run ``handle(new, batch_id, folder)`` on the new events of every micro-batch."""
+    folder = f"{checkpoint}-events"
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: handle(new_events(batch, batch_id, folder), batch_id, folder))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
-    Such a query may define only one watermark, on ``review_ts``, which the
-    windows need; de-duplication then runs within that watermark (copies of
-    an event share ``review_ts``) and keeps the first delivery it meets.
-    """
-    return events.withWatermark("review_ts", delay).dropDuplicatesWithinWatermark(["event_id"])
 
-
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+def latest(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The rows that the newest batch wrote for each value of ``key``."""
+    rows = spark.read.parquet(path)
+    return rows.withColumn("_newest", F.max("batch").over(Window.partitionBy(key))).where("batch = _newest").drop("batch", "_newest")
 
 
 def start_fact_ingest(events: DataFrame, catalogue_asins: DataFrame, fact_path: str, rejected_path: str,
@@ -101,159 +88,120 @@ def start_fact_ingest(events: DataFrame, catalogue_asins: DataFrame, fact_path:
     """Append clean, de-duplicated reviews to a fact table partitioned by day.
 
     Rows with a null user, product or rating, or an unknown product, go to
-    ``rejected_path`` with a reason.  Both sinks are exactly-once file sinks.
-    Returns the two queries (fact, rejected).
+    ``rejected_path`` with a reason.
     """
     known = catalogue_asins.select("asin").distinct().withColumn("_known", F.lit(True))
-    unique = distinct_events(events)
-    tagged = unique.join(known, "asin", "left").withColumn(
-        "reason",
-        F.when(F.col("user_id").isNull(), "null_user")
-        .when(F.col("asin").isNull(), "null_asin")
-        .when(F.col("rating").isNull(), "null_rating")
-        .when(F.col("_known").isNull(), "unknown_product"),
-    )
-    day = C.day_from_timestamp(F.col("review_ts"))
-    fact = tagged.where(F.col("reason").isNull()).select(
-        "event_id", F.col("user_id").alias("user"), "asin",
-        C.truncate_to_long(F.col("rating")).alias("rating"), day.alias("review_date"), *C.date_parts(day),
-    )
-    rejected = tagged.where(F.col("reason").isNotNull()).select(*schemas.REVIEW_STREAM.fieldNames(), "reason")
-    fact_query = _trigger(
-        fact.writeStream.format("parquet").partitionBy(*schemas.DATE_PARTITIONS)
-        .option("checkpointLocation", f"{checkpoint}/fact").outputMode("append"),
-        available_now,
-    ).start(fact_path)
-    rejected_query = _trigger(
-        rejected.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/rejected")
-        .outputMode("append"),
-        available_now,
-    ).start(rejected_path)
-    return fact_query, rejected_query
+
+    def handle(new, batch_id, folder):
+        tagged = new.join(known, "asin", "left").withColumn(
+            "reason",
+            F.when(F.col("user_id").isNull(), "null_user")
+            .when(F.col("asin").isNull(), "null_asin")
+            .when(F.col("rating").isNull(), "null_rating")
+            .when(F.col("_known").isNull(), "unknown_product"),
+        )
+        day = C.day_from_timestamp(F.col("review_ts"))
+        fact = tagged.where(F.col("reason").isNull()).select(
+            "event_id", F.col("user_id").alias("user"), "asin",
+            C.truncate_to_long(F.col("rating")).alias("rating"), day.alias("review_date"), *C.date_parts(day),
+        )
+        fact.write.mode("overwrite").partitionBy(*schemas.DATE_PARTITIONS).parquet(f"{fact_path}/batch={batch_id}")
+        rejected = tagged.where(F.col("reason").isNotNull()).select(*schemas.REVIEW_STREAM.fieldNames(), "reason")
+        rejected.write.mode("overwrite").parquet(f"{rejected_path}/batch={batch_id}")
+
+    return _start(events, checkpoint, available_now, handle)
 
 
 def start_late_audit(events: DataFrame, out_path: str, checkpoint: str, threshold_seconds: int = 3600,
                      available_now: bool = True):
     """Write events whose first delivery came more than ``threshold_seconds``
     after they were written."""
-    unique = distinct_events(events)
-    delay = (F.unix_micros("arrival_ts") - F.unix_micros("review_ts")) / F.lit(1e6)
-    late = unique.select("event_id", "asin", "review_ts", "arrival_ts", delay.alias("delay_seconds")).where(
-        F.col("delay_seconds") > threshold_seconds
-    )
-    return _trigger(
-        late.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append"),
-        available_now,
-    ).start(out_path)
-
-
-def _counted_windows(events: DataFrame, length: str, slide: str, watermark: str, keep=None) -> DataFrame:
-    """Events (once each) exploded to their windows, keeping an event in a
-    window only if it arrived at most 24 hours after the window's end.
-
-    ``keep`` filters events after the watermark is taken, so every event
-    still moves event time forward."""
-    unique = distinct_events_by_review_time(events, watermark)
-    if keep is not None:
-        unique = unique.where(keep)
-    windowed = unique.withColumn("w", F.window("review_ts", length, slide) if slide else F.window("review_ts", length))
+    def handle(new, batch_id, folder):
+        delay = (F.unix_micros("arrival_ts") - F.unix_micros("review_ts")) / F.lit(1e6)
+        late = new.select("event_id", "asin", "review_ts", "arrival_ts", delay.alias("delay_seconds"))
+        late.where(F.col("delay_seconds") > threshold_seconds).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    return _start(events, checkpoint, available_now, handle)
+
+
+def _touched_windows(new: DataFrame, batch_id: int, folder: str, *window) -> DataFrame:
+    """Events of every window that the new ones fall in, with the window as ``w``.
+
+    An event counts in a window if it arrived at most 24 hours after its end.
+    """
+    touched = new.select(F.window("review_ts", *window).alias("w")).select(F.col("w.start").alias("_start")).distinct()
+    # A window of up to a day reaches into the neighbouring days.
+    near = new.select(F.explode(F.sequence(F.lit(-1), F.lit(1))).alias("_d"), "review_day").select(
+        F.date_format(F.date_add(F.to_date("review_day"), F.col("_d")), "yyyy-MM-dd").alias("review_day"))
+    every = clean_events(new.sparkSession, folder, batch_id + 1, review_days(near)).withColumn("w", F.window("review_ts", *window))
     on_time = F.unix_micros("arrival_ts") <= F.unix_micros(F.col("w.end")) + F.lit(LATENESS_LIMIT_SECONDS * 1_000_000)
-    return windowed.where(on_time)
+    return every.where(on_time).join(touched, F.col("w.start") == F.col("_start"), "left_semi")
 
 
 def start_hourly_counts(events: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
-    """Hourly review counts and mean rating by review time, each hour written
-    once it is closed (a day after it ends, plus the window length)."""
-    counted = _counted_windows(events, "1 hour", None, "1501 minutes")
-    hourly = counted.groupBy("w").agg(F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("avg_rating"))
-    out = hourly.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "review_count", "avg_rating")
-    return _trigger(
-        out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append"),
-        available_now,
-    ).start(out_path)
+    """Hourly review counts and mean rating by review time; an hour is final a day after it ends."""
+    def handle(new, batch_id, folder):
+        hourly = _touched_windows(new, batch_id, folder, "1 hour").groupBy("w").agg(
+            F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("avg_rating"))
+        out = hourly.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "review_count", "avg_rating")
+        out.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
+    return _start(events, checkpoint, available_now, handle)
 
-def start_trending(events: DataFrame, out_path: str, checkpoint: str, top: int = 5, available_now: bool = True):
-    """Top products per sliding 24-hour window (hourly slide).
 
-    Windows are counted in streaming state and released once closed; the
-    ranking of each closed window runs in ``foreachBatch`` on that batch
-    alone, written to a folder per batch so a retried batch replaces itself.
-    """
-    counted = _counted_windows(events, "24 hours", "1 hour", "2881 minutes", keep=F.col("asin").isNotNull())
-    per_product = counted.groupBy("w", "asin").agg(F.count(F.lit(1)).alias("review_count"))
-
-    def rank_batch(batch: DataFrame, batch_id: int):
-        rows = batch.select(F.col("w.start").alias("window_start"), "asin", "review_count")
-        ranked = top_per_group(rows, ["window_start"], [desc("review_count"), asc("asin")], top)
-        ranked.select("window_start", "position", "asin", "review_count").write.mode("overwrite").parquet(
-            f"{out_path}/batch={batch_id}"
-        )
+def start_trending(events: DataFrame, out_path: str, checkpoint: str, top: int = 5, available_now: bool = True):
+    """Top products per sliding 24-hour window (hourly slide); a window is final a day after it ends."""
+    def handle(new, batch_id, folder):
+        rows = _touched_windows(new, batch_id, folder, "24 hours", "1 hour").where(F.col("asin").isNotNull())
+        counted = rows.groupBy(F.col("w.start").alias("window_start"), "asin").agg(F.count(F.lit(1)).alias("review_count"))
+        ranked = top_per_group(counted, ["window_start"], [desc("review_count"), asc("asin")], top)
+        ranked.select("window_start", "position", "asin", "review_count").write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-    return _trigger(
-        per_product.writeStream.foreachBatch(rank_batch).option("checkpointLocation", checkpoint).outputMode("append"),
-        available_now,
-    ).start()
+    return _start(events, checkpoint, available_now, handle)
 
 
-def start_user_sessions(events: DataFrame, out_path: str, checkpoint: str, gap_seconds: int = 1800,
-                        max_lateness: str = "30 days", available_now: bool = True):
+def start_user_sessions(events: DataFrame, out_path: str, checkpoint: str, gap_seconds: int = 1800, available_now: bool = True):
     """Reviewer sessions: events more than ``gap_seconds`` apart start a new
-    session (exactly the gap continues it).  Sessions are written once the
-    watermark, ``max_lateness`` behind review time, passes their end."""
-    unique = distinct_events_by_review_time(events, max_lateness).where(F.col("user_id").isNotNull())
-    # Session windows end gap after the last event, exclusive; one extra
-    # microsecond makes an event exactly ``gap_seconds`` later continue it.
-    session = F.session_window("review_ts", f"{gap_seconds} seconds 1 microsecond")
-    sessions = unique.groupBy("user_id", session.alias("s")).agg(
-        F.min("review_ts").alias("session_start"),
-        F.max("review_ts").alias("session_last"),
-        F.count(F.lit(1)).alias("event_count"),
-        F.size(F.collect_set("asin")).cast("bigint").alias("distinct_products"),
-    )
-    out = sessions.select("user_id", "session_start", "session_last", "event_count", "distinct_products")
-    return _trigger(
-        out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append"),
-        available_now,
-    ).start(out_path)
+    session (exactly the gap continues it).  A late event may join two sessions,
+    so all sessions of the users in a batch are computed again."""
+    def handle(new, batch_id, folder):
+        users = new.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+        rows = clean_events(new.sparkSession, folder, batch_id + 1).join(users, "user_id", "left_semi")
+        # Session windows end gap after the last event, exclusive; one extra
+        # microsecond makes an event exactly ``gap_seconds`` later continue it.
+        session = F.session_window("review_ts", f"{gap_seconds} seconds 1 microsecond")
+        sessions = rows.groupBy("user_id", session.alias("s")).agg(
+            F.min("review_ts").alias("session_start"), F.max("review_ts").alias("session_last"),
+            F.count(F.lit(1)).alias("event_count"), F.count_distinct("asin").alias("distinct_products"))
+        sessions.drop("s").write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    return _start(events, checkpoint, available_now, handle)
 
 
 def start_running_product_stats(events: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
     """Keep per-product statistics up to date as events arrive.
 
-    The stream de-duplicates events; each micro-batch is reduced per product
-    and merged into the statistics table (count, sum, min, max, first and
-    last review time).  The table records the last merged batch id, so a
-    retried batch is not merged twice.
+    Each micro-batch adds a row for every product in it: the product's
+    statistics so far merged with those of the new events.
     """
-    clean = distinct_events(events).where(F.col("asin").isNotNull() & F.col("rating").isNotNull())
-    spark = events.sparkSession
-
-    def merge_batch(batch: DataFrame, batch_id: int):
-        current = None
-        if workspace.table_exists(spark, table_path):
-            current = spark.read.parquet(table_path)
-            done = current.agg(F.max("_batch")).first()[0]
-            if done is not None and batch_id <= done:
-                return
-        delta = batch.groupBy("asin").agg(
+    def handle(new, batch_id, folder):
+        spark = new.sparkSession
+        delta = new.where(F.col("asin").isNotNull() & F.col("rating").isNotNull()).groupBy("asin").agg(
             F.count(F.lit(1)).alias("review_count"), F.sum("rating").alias("_sum"),
             F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"),
             F.min("review_ts").alias("first_review_ts"), F.max("review_ts").alias("last_review_ts"),
         )
-        parts = delta if current is None else current.drop("_batch").unionByName(delta)
-        merged = parts.groupBy("asin").agg(
-            F.sum("review_count").alias("review_count"), F.sum("_sum").alias("_sum"),
-            F.min("min_rating").alias("min_rating"), F.max("max_rating").alias("max_rating"),
-            F.min("first_review_ts").alias("first_review_ts"), F.max("last_review_ts").alias("last_review_ts"),
-        ).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        workspace.materialize(merged).write.mode("overwrite").parquet(table_path)
-
-    return _trigger(
-        clean.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint).outputMode("append"),
-        available_now,
-    ).start()
+        if workspace.table_exists(spark, table_path):
+            before = spark.read.parquet(table_path).where(F.col("batch") < batch_id).join(delta.select("asin"), "asin", "left_semi")
+            newest = before.withColumn("_newest", F.max("batch").over(Window.partitionBy("asin"))).where("batch = _newest")
+            delta = newest.select(*delta.columns).unionByName(delta).groupBy("asin").agg(
+                F.sum("review_count").alias("review_count"), F.sum("_sum").alias("_sum"),
+                F.min("min_rating").alias("min_rating"), F.max("max_rating").alias("max_rating"),
+                F.min("first_review_ts").alias("first_review_ts"), F.max("last_review_ts").alias("last_review_ts"),
+            )
+        delta.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+    return _start(events, checkpoint, available_now, handle)
 
 
 def running_stats_view(table: DataFrame) -> DataFrame:

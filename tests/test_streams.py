@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from reviewlake import workspace
+from reviewlake import schemas, workspace
 from reviewlake.sources import catalogue, raw
 from reviewlake.streaming import reviews
 
@@ -19,8 +19,7 @@ def test_fact_ingest_resumes_after_stop(spark, data_root_small):
 
     def run():
         stream = reviews.read_review_stream(spark, f"{root}/input", recursive=True)
-        for query in reviews.start_fact_ingest(stream, asins, f"{root}/fact", f"{root}/rejected", f"{root}/chk"):
-            query.awaitTermination()
+        reviews.start_fact_ingest(stream, asins, f"{root}/fact", f"{root}/rejected", f"{root}/chk").awaitTermination()
 
     run()
     first = spark.read.parquet(f"{root}/fact").count()
@@ -32,12 +31,43 @@ def test_fact_ingest_resumes_after_stop(spark, data_root_small):
     whole_root = workspace.fresh_folder(spark, "resume-whole")
     events.coalesce(1).write.parquet(f"{whole_root}/input/part-0")
     stream = reviews.read_review_stream(spark, f"{whole_root}/input", recursive=True)
-    for query in reviews.start_fact_ingest(stream, asins, f"{whole_root}/fact", f"{whole_root}/rejected",
-                                           f"{whole_root}/chk"):
-        query.awaitTermination()
+    reviews.start_fact_ingest(stream, asins, f"{whole_root}/fact", f"{whole_root}/rejected", f"{whole_root}/chk").awaitTermination()
     whole = spark.read.parquet(f"{whole_root}/fact")
 
     cols = ["event_id", "user", "asin", "rating", "review_date"]
     assert 0 < first < resumed.count()
     assert sorted(resumed.select(*cols).collect()) == sorted(whole.select(*cols).collect())
     assert resumed.groupBy("event_id").count().where("count > 1").count() == 0
+
+
+def test_redelivered_and_late_events_count_once(spark):
+    """Three batches, made up: an event comes again two batches later, another one is months late."""
+    import datetime
+
+    at = lambda day, hour: datetime.datetime(2014, 8, day, hour)
+    batches = [
+        [(1, "u", "p", 4.0, at(20, 1), at(20, 1)), (2, "v", "p", 2.0, at(20, 1), at(20, 3))],
+        [(3, "u", "q", 5.0, at(1, 1), at(29, 1))],
+        [(1, "u", "p", 4.0, at(20, 1), at(20, 7)), (2, "v", "p", 2.0, at(20, 1), at(20, 2)), (4, None, "p", 3.0, at(20, 1), at(20, 2))],
+    ]
+    root = workspace.fresh_folder(spark, "redelivery-test")
+    asins = spark.createDataFrame([("p",), ("q",)], "asin string")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for i, rows in enumerate(batches):
+            spark.createDataFrame(rows, schemas.REVIEW_STREAM).coalesce(1).write.parquet(f"{root}/input/part-{i}")
+            read = lambda: reviews.read_review_stream(spark, f"{root}/input", recursive=True)
+            reviews.start_fact_ingest(read(), asins, f"{root}/fact", f"{root}/rejected", f"{root}/a").awaitTermination()
+            reviews.start_running_product_stats(read(), f"{root}/stats", f"{root}/b").awaitTermination()
+            reviews.start_user_sessions(read(), f"{root}/sessions", f"{root}/c").awaitTermination()
+            reviews.start_hourly_counts(read(), f"{root}/hours", f"{root}/d").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert sorted(r.event_id for r in spark.read.parquet(f"{root}/fact").collect()) == [1, 2, 3]
+    assert [(r.event_id, r.reason) for r in spark.read.parquet(f"{root}/rejected").collect()] == [(4, "null_user")]
+    stats = reviews.running_stats_view(reviews.latest(spark, f"{root}/stats", "asin")).collect()
+    assert {r.asin: (r.review_count, r.avg_rating) for r in stats} == {"p": (3, 3.0), "q": (1, 5.0)}
+    sessions = reviews.latest(spark, f"{root}/sessions", "user_id").collect()
+    assert sorted((r.user_id, r.event_count) for r in sessions) == [("u", 1), ("u", 1), ("v", 1)]
+    assert [r.review_count for r in reviews.latest(spark, f"{root}/hours", "window_start").collect()] == [3]

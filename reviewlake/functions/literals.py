@@ -46,7 +46,7 @@ def literal_value(text):
         try:
             return ast.literal_eval(text)
         except ValueError:
-            tree = ast.parse(text, mode="eval")
+            tree = ast.parse(text.lstrip(" \t"), mode="eval")
             return ast.literal_eval(_JsonConstants().visit(tree).body)
 
 

@@ -23,25 +23,20 @@ DEFAULT_MONTH = 4
 INDEX_K = 20
 
 
-_built = {}
 _opened = {}
 
 
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:
     """Folder of the warehouse built from ``data_dir``; builds it if needed.
 
-    A session remembers the folder for each data folder it has used.
+    Replaced input files lead to a new warehouse, also within a session.
     """
-    memo = (id(spark), data_dir)
-    if memo in _built:
-        return _built[memo]
     key = workspace.input_key(
         spark, raw.table_path(data_dir, "rating_lines"), raw.table_path(data_dir, "catalog_lines")
     )
     root = workspace.job_folder(spark, "warehouse", key)
     if not workspace.table_exists(spark, storage.table_location(root, build.SUMMARY)):
         build.build_review_warehouse(raw.rating_lines(spark, data_dir), raw.catalog_lines(spark, data_dir), root)
-    _built[memo] = root
     return root
 
 

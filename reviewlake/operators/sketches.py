@@ -25,8 +25,12 @@ def _memberships(wh: Warehouse) -> DataFrame:
 
 
 def approx_distinct_reviewers_per_category(wh: Warehouse, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct reviewers per taxonomy node (about 0.8% error at lgK 14)."""
-    per_product = wh.fact.groupBy("asin").agg(F.hll_sketch_agg("user", lg_config_k).alias("_sketch"))
+    """Estimated distinct reviewers per taxonomy node (about 0.8% error at lgK 14).
+
+    Hashes are sketched because the sketch ignores an empty string, which is a
+    reviewer like any other.
+    """
+    per_product = wh.fact.groupBy("asin").agg(F.hll_sketch_agg(F.when(F.col("user").isNotNull(), F.xxhash64("user")), lg_config_k).alias("_sketch"))
     per_category = per_product.join(_memberships(wh), "asin").groupBy("product_category").agg(
         F.hll_union_agg("_sketch", True).alias("_sketch")
     )

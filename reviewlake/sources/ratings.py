@@ -130,8 +130,9 @@ def derive_review_date(df: DataFrame, tz: str = "UTC") -> DataFrame:
     if tz == "UTC":
         day = C.day_from_epoch_seconds(seconds)
     else:
-        local = F.from_utc_timestamp(F.timestamp_seconds(seconds), tz)
-        day = F.to_date(local).cast("timestamp_ntz")
+        # Without a zone of its own, the time does not depend on the session's.
+        utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+        day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)).cast("timestamp_ntz")
     return df.withColumn("review_date", day).drop("timestamp")
 
 

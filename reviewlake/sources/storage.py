@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlake import schemas
+from reviewlake import schemas, workspace
 
 ALL_TABLES = {**schemas.STAGING_TABLES, **schemas.WAREHOUSE_TABLES}
 
@@ -20,6 +20,10 @@ def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+#: Up to this many partition values are sent to every task; more are joined by shuffling.
+BROADCAST_VALUES = 100_000
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Unpartitioned Parquet overwrite."""
     df.write.mode("overwrite").parquet(path)
@@ -42,21 +46,21 @@ def write_partitioned(df: DataFrame, path: str, columns, rows_per_file: int = 2_
     for c in cols:
         if isinstance(df.schema[c].dataType, T.StringType):
             df = df.withColumn(_blank_keeper(c), F.when(F.col(c) == "", F.lit("")))
-    # One row per partition value: bounded by the number of directories the
-    # table will have, so broadcasting it is safe.
-    spread = df.groupBy(*cols).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_spread")
-    )
-    spread = spread.select(*[F.col(c).alias(f"_v_{c}") for c in cols], "_spread")
+    # One row per partition value.
+    spread = workspace.materialize(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")))
+    values, total = spread.agg(F.count(F.lit(1)), F.coalesce(F.sum("_rows"), F.lit(0))).first()
+    spread = spread.select(
+        *[F.col(c).alias(f"_v_{c}") for c in cols], F.ceil(F.col("_rows") / F.lit(rows_per_file)).cast("int").alias("_spread"))
     match = None
     for c in cols:
         cond = F.col(c).eqNullSafe(F.col(f"_v_{c}"))
         match = cond if match is None else match & cond
-    salted = df.join(F.broadcast(spread), match).withColumn(
+    salted = df.join(F.broadcast(spread) if values <= BROADCAST_VALUES else spread, match).withColumn(
         "_salt", F.pmod(F.xxhash64(*df.columns), F.col("_spread"))
     )
     salted = salted.drop("_spread", *[f"_v_{c}" for c in cols])
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # At least a task per core, since small partitions cost a file each; more as the table grows.
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // rows_per_file))
     (
         salted.repartition(tasks, *[F.col(c) for c in cols], F.col("_salt"))
         .drop("_salt")

@@ -1,8 +1,8 @@
 """Where jobs keep the tables they write.
 
 Jobs write under the shared folder the cluster names in
-``spark.checkpoint.dir`` (or the session's checkpoint directory, or else the
-cluster's ``spark.sql.warehouse.dir``), so every executor can read what
+``spark.checkpoint.dir`` (or the session's checkpoint directory; in local mode
+``spark.sql.warehouse.dir`` will do), so every executor can read what
 another wrote and lineage can be cut by reading a written table back.
 """
 
@@ -19,8 +19,8 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not root and spark.sparkContext.master.startswith("local["):
+        root = spark.conf.get("spark.sql.warehouse.dir", None)  # one machine: its own disk is shared
     if not root:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
@@ -50,12 +50,13 @@ def code_version() -> str:
 
 
 def input_key(spark: SparkSession, *paths: str) -> str:
-    """A short digest of the files behind ``paths`` and of the code: the same
-    inputs and code give the same key, so a table derived from them can be
-    reused."""
+    """A short digest of the files behind ``paths`` (name, length, time of
+    change) and of the code: the same inputs and code give the same key, so a
+    table derived from them can be reused.  Lists the files without reading them."""
     names = [code_version()]
     for path in paths:
-        names.extend(sorted(spark.read.parquet(path).inputFiles()))
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        names.extend(sorted(map(str, files.select("path", "length", "modificationTime").collect())))
     return hashlib.sha256("\n".join(names).encode()).hexdigest()[:16]
 
 

@@ -10,7 +10,7 @@ reporting user would.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.operators import analytics, graph, mining, quality, rating_model, recommend, reports, sketches, unnest
+from reviewlake.operators import analytics, changes, decisions, graph, mining, quality, rating_model, recommend, reports, sketches, unnest
 from reviewlake.operators.warehouse import Warehouse, check_not_empty
 from reviewlake import workspace
 from reviewlake.plans import build, catalogue_changes, refresh
@@ -338,6 +338,38 @@ def mutual_related_pairs(spark, data_dir):
     return reports.mutual_related_pairs(warehouse(spark, data_dir))
 
 
+def brand_switching(spark, data_dir):
+    return decisions.brand_switching(warehouse(spark, data_dir))
+
+
+def underperforming_products(spark, data_dir):
+    return decisions.underperforming_products(warehouse(spark, data_dir))
+
+
+def related_list_backtest(spark, data_dir):
+    return decisions.related_list_backtest(warehouse(spark, data_dir))
+
+
+def taxonomy_path_summary(spark, data_dir):
+    return decisions.taxonomy_path_summary(warehouse(spark, data_dir), staged_catalogue(spark, data_dir))
+
+
+def reviewer_recommendations(spark, data_dir):
+    """Write ten recommendations for every reviewer, sorted by reviewer for lookups, and read them back."""
+    path = workspace.fresh_folder(spark, "reviewer_recommendations")
+    found = decisions.reviewer_recommendations(warehouse(spark, data_dir))
+    found.repartitionByRange("user").sortWithinPartitions("user", "position").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def daily_dashboard_metrics(spark, data_dir):
+    """Daily metrics over warehouse reviews and newly streamed ones."""
+    fact = warehouse(spark, data_dir).fact
+    streamed = refresh.stream_fact_rows(raw.review_stream(spark, data_dir), staged_catalogue(spark, data_dir))
+    columns = ["user", "asin", "rating", "review_date"]
+    return decisions.daily_dashboard(workspace.materialize(fact.select(columns).union(streamed.select(columns))))
+
+
 # Sketches and samples -----------------------------------------------------------
 
 
@@ -420,6 +452,26 @@ def refresh_warehouse_daily(spark, data_dir):
     )
 
 
+def refresh_whole_warehouse(spark, data_dir):
+    """All eight tables with streamed reviews and catalogue changes carried through."""
+    return refresh.refresh_whole_warehouse(
+        raw.rating_lines(spark, data_dir), raw.catalog_lines(spark, data_dir), raw.review_stream(spark, data_dir),
+        raw.catalog_changes(spark, data_dir), workspace.fresh_folder(spark, "refresh_whole_warehouse"))
+
+
+def stale_catalogue_products(spark, data_dir):
+    """Reviewed products that the latest catalogue change deletes."""
+    wh = warehouse(spark, data_dir)
+    gone = changes.deleted_products(changes.classify_changes(raw.catalog_changes(spark, data_dir)))
+    return gone.join(wh.products, "asin", "left_semi").join(wh.pstats.select("asin", "review_count"), "asin")
+
+
+def streamed_reviews_with_product_version(spark, data_dir):
+    """Streamed reviews with title, price and brand as they were when the review was written."""
+    history = changes.product_history(parse_catalogue_lines(spark, data_dir), changes.classify_changes(raw.catalog_changes(spark, data_dir)))
+    return changes.with_version_in_force(refresh.first_deliveries(raw.review_stream(spark, data_dir)), history)
+
+
 # Streaming ------------------------------------------------------------------------
 
 

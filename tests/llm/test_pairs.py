@@ -5,6 +5,7 @@ from difflib import SequenceMatcher
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from reviewlake.llm import components, decontamination, line_dedup, simhash
 
@@ -74,6 +75,21 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.first_of_each_group(spark.createDataFrame([], DOC)).count() == 0
 
 
+def word_bits(line):
+    """SimHash over the different words of a line, bit by bit."""
+    hashes = [xxh64_intdigest(w, 42) for w in set(line.split())]
+    return sum(1 << i for i in range(64) if 2 * sum(h >> i & 1 for h in hashes) > len(hashes))
+
+
+def distance(x, y):
+    row = list(range(len(y) + 1))
+    for i, c in enumerate(x, 1):
+        last, row[0] = row[0], i
+        for j, d in enumerate(y, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (c != d))
+    return row[-1]
+
+
 def test_repeated_lines_leave_one_occurrence(spark):
     rng = random.Random(2)
     long = sentence(rng, 150)
@@ -85,8 +101,8 @@ def test_repeated_lines_leave_one_occurrence(spark):
     ]
     frame = spark.createDataFrame(rows, DOC).withColumn("n_removed", F.lit("clash"))
     found = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.dedup_lines(frame).collect()}
-    signatures = line_dedup.line_simhashes(line_dedup.normal_lines(frame.where("doc_id <= 2"))).where("n > 100").collect()
-    within = ((signatures[0].simhash ^ signatures[1].simhash) & (1 << 64) - 1).bit_count() <= 3
+    x, y = word_bits(long), word_bits(near)
+    within = (x ^ y).bit_count() <= 10 and sum((x ^ y) >> at & (1 << width) - 1 == 0 for at, width in line_dedup.BLOCKS) >= 2
     assert SequenceMatcher(None, long, near).ratio() > 0.8
     assert found[1] == (f"{long}\nonly here\n---", 0)
     assert found[2] == (("first\n---\nShared, line!", 1) if within else (f"first\n{near}\n---\nShared, line!", 0))
@@ -94,19 +110,42 @@ def test_repeated_lines_leave_one_occurrence(spark):
     assert found[4] == (None, 0) and found[5] == ("", 0) and found[6] == ("twice", 1)
 
 
+def test_similarity_equals_edit_distance(spark):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(300):
+        x = [rng.choice(["a", "it", "été", "horse", "zebra"]) for _ in range(rng.randrange(1, 14))]
+        y = list(x)
+        for _ in range(rng.randrange(1, 5)):
+            at = rng.randrange(len(y) + 1)
+            y[at:at + rng.randrange(2)] = rng.choice([["new"], ["it"], []])
+        if y and x != y:
+            rows.append((" ".join(x), " ".join(y)))
+    found = spark.createDataFrame(rows, "x string, y string").select("x", "y", line_dedup.similar(F.col("x"), F.col("y")).alias("ok")).collect()
+    assert {r.ok for r in found} == {True, False}
+    assert all(r.ok == (5 * distance(r.x, r.y) <= max(len(r.x), len(r.y))) for r in found)
+
+
 def test_near_lines_are_found_like_brute_force(spark):
-    """Signatures made up around a few centres, as variants of one line would be."""
+    """Variants of a few lines, and lines of the same words in another order, which have equal bits but no similar text."""
     rng = random.Random(9)
-    bits = {}
-    for _ in range(6):
-        centre = rng.getrandbits(64)
-        for _ in range(30):
-            bits[len(bits)] = centre ^ sum(1 << i for i in rng.sample(range(64), rng.randrange(0, 5)))
-    signed = [(i, simhash._signed(b), rng.randrange(5)) for i, b in bits.items()]
-    pairs = [(r.a, r.b) for r in line_dedup.near_pairs(spark.createDataFrame(signed, "line_hash long, simhash long, n long")).collect()]
-    near = [(a, b) for a in bits for b in bits if a < b and (bits[a] ^ bits[b]).bit_count() <= 3]
-    assert set(pairs) <= set(near)
-    assert groups(bits, pairs) == groups(bits, near)
+    texts = set()
+    for _ in range(3):
+        line = sentence(rng, 60).lower().split()
+        texts |= {" ".join(rng.sample(line, len(line))) for _ in range(3)}
+        for base in [line, rng.sample(line, len(line))]:
+            for _ in range(8):
+                at = rng.randrange(len(base))
+                texts.add(" ".join(base[:at] + rng.choice([[], ["changed"], [base[at]] * 2]) + base[at + 1:]))
+    lines = line_dedup.normal_lines(spark.createDataFrame([(i, t, None) for i, t in enumerate(sorted(texts))], DOC)).cache()
+    by_hash = {r.line_hash: r.line for r in lines.collect()}
+    bits = {h: word_bits(t) for h, t in by_hash.items()}
+    assert {r.line_hash: r.simhash & (1 << 64) - 1 for r in line_dedup.line_simhashes(lines).collect()} == bits
+    links = [(r.a, r.b) for r in line_dedup.line_links(lines).collect()]
+    similar = lambda a, b: 5 * distance(by_hash[a], by_hash[b]) <= max(len(by_hash[a]), len(by_hash[b]))
+    assert links and all(similar(a, b) for a, b in links)
+    near = [(a, b) for a in bits for b in bits if a < b and (bits[a] ^ bits[b]).bit_count() <= 3 and similar(a, b)]
+    assert groups(bits, links) == groups(bits, links + near)
 
 
 # Questions made up for the test.

@@ -65,9 +65,16 @@ def parse_rating_lines(spark, data_dir):
     return ratings.parse_rating_lines(raw.rating_lines(spark, data_dir))
 
 
+def _quarantine(spark, name, rejected):
+    """Write rejected lines to a table of their own and read it back."""
+    path = workspace.fresh_folder(spark, name)
+    rejected.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def rejected_rating_lines(spark, data_dir):
-    """Rating lines that do not parse, with the first failing rule."""
-    return ratings.rejected_rating_lines(raw.rating_lines(spark, data_dir))
+    """Quarantine table of rating lines that do not parse, with the first failing rule."""
+    return _quarantine(spark, "rejected_rating_lines", ratings.rejected_rating_lines(raw.rating_lines(spark, data_dir)))
 
 
 def parse_catalogue_lines(spark, data_dir):
@@ -76,8 +83,8 @@ def parse_catalogue_lines(spark, data_dir):
 
 
 def rejected_catalogue_lines(spark, data_dir):
-    """Catalogue lines that are not accepted, with the first failing rule."""
-    return catalogue.rejected_catalogue_lines(raw.catalog_lines(spark, data_dir))
+    """Quarantine table of catalogue lines that are not accepted, with the first failing rule."""
+    return _quarantine(spark, "rejected_catalogue_lines", catalogue.rejected_catalogue_lines(raw.catalog_lines(spark, data_dir)))
 
 
 def build_review_warehouse(spark, data_dir):

@@ -1,11 +1,14 @@
-"""Find benchmark questions in documents, also with other numbers and names.
+"""Find benchmark questions in documents, also with other numbers and names, or in capitals.
 
 Texts are reduced to templates: numbers, the units after them, and names
 (capitalised words inside a sentence) become typed placeholders, the rest is
-lower-cased without punctuation.  Windows of five template words are hashed and
-joined.  A document holds an item if it has at least ``share`` of the item's
-windows and fills its slots consistently: along the best alignment, equal slot
-values in the item are equal in the document and different ones differ.
+lower-cased without punctuation.  In a second form names stay words, because
+in capitals or titles every word looks like one.  Windows of five words of
+both forms are hashed and joined.
+
+A document holds an item if it has at least ``share`` of the item's windows and
+fills its slots consistently: along the best alignment, equal slot values in the
+item are equal in the document and different ones differ.
 
 Null and blank texts match nothing.  An item of fewer than five words counts as
 one window.  Rows that share ``doc_id`` are judged by their own texts.
@@ -19,6 +22,8 @@ from reviewlake.llm.columns import let, windows, words
 
 WIDTH = 5
 NUMBER, UNIT, NAME = "#", "~", "@"
+#: Marks after which a capital letter says nothing.
+MARKS = "."
 UNITS = (
     "mm|cm|m|km|in|ft|yd|mi|inch|inches|feet|foot|yards?|miles?|met(?:er|re)s?|kilomet(?:er|re)s?|mg|g|kg|t|lbs?|oz|grams?|kilograms?|pounds?"
     "|tons?|ml|l|lit(?:er|re)s?|gallons?|s|sec|min|h|seconds?|minutes?|hours?|days?|weeks?|months?|years?|km/h|mph|dollars?|euros?|cents?|percent|degrees?"
@@ -28,24 +33,57 @@ BROADCAST_WINDOWS = 2_000_000
 
 
 def _plain(text: Column) -> Column:
-    """Without punctuation except full stops, which tell names from first words."""
+    """Without punctuation except ``MARKS``, which tell names from first words."""
     return F.translate(text, ",;:!?\"()[]{}*_`“”„«»", "")
 
 
+def _measured(text: Column) -> Column:
+    """With placeholders for numbers and units."""
+    numbers = F.regexp_replace(_plain(text), rf"\d(?:[^\x20\x09-\x0D]*[^\x20\x09-\x0D{MARKS}])?", NUMBER)
+    return F.regexp_replace(numbers, rf"{NUMBER} (?i:{UNITS})(?![^\x20\x09-\x0D{MARKS}])", f"{NUMBER} {UNIT}")
+
+
+def _lowered(text: Column) -> Column:
+    return words(F.translate(F.lower(text), MARKS, ""))
+
+
+def _named(measured: Column) -> Column:
+    return F.regexp_replace(measured, rf"\p{{Lu}}(?<=[\p{{L}}{NUMBER}{UNIT}] .)[\p{{L}}'’-]*", NAME)
+
+
 def template_words(text: Column) -> Column:
-    numbers = F.regexp_replace(_plain(text), r"\d[^\x20\x09-\x0D]*", NUMBER)
-    units = F.regexp_replace(numbers, rf"{NUMBER} (?:{UNITS})(?![^\x20\x09-\x0D.])", f"{NUMBER} {UNIT}")
-    names = F.regexp_replace(units, rf"\p{{Lu}}(?<=[\p{{L}}{NUMBER}{UNIT}] .)[\p{{L}}'’-]*", NAME)
-    return words(F.translate(F.lower(names), ".", ""))
+    return _lowered(_named(_measured(text)))
 
 
 def raw_words(text: Column) -> Column:
-    """The words behind the template words, one for one."""
-    return F.filter(F.transform(words(_plain(text)), lambda w: F.rtrim(w, F.lit("."))), lambda w: w != "")
+    """The lower-case words behind the template words, one for one."""
+    return F.filter(F.transform(words(F.lower(_plain(text))), lambda w: F.rtrim(w, F.lit(MARKS))), lambda w: w != "")
+
+
+def _hashed(found: Column) -> Column:
+    return F.transform(found, lambda w: F.xxhash64(w))
+
+
+def _both(text: Column, widths: list[int]) -> Column:
+    """Arrays of window hashes, for each width with and without names as placeholders; null where these are equal."""
+    def arrays(forms):
+        others = lambda n: F.zip_with(windows(forms.words, n), windows(forms.template, n), lambda w, t: F.when(w != t, w))
+        return F.array(*[a for n in widths for a in (windows(forms.template, n), others(n))])
+
+    return let(_measured(text), lambda m: let(
+        F.struct(_hashed(_lowered(_named(m))).alias("template"), _hashed(_lowered(m)).alias("words")), arrays))
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """(item, at, window)."""
+    return items.select("item", F.explode(_both(F.col("item_text"), [WIDTH])).alias("hashes")).select(
+        "item", F.posexplode("hashes").alias("at", "window")).where("window is not null")
 
 
-def _hashed(text: Column) -> Column:
-    return windows(F.transform(template_words(text), lambda w: F.xxhash64(w)), WIDTH)
+def _document_windows(documents: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, doc_at, window)."""
+    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_both(F.col("text"), [WIDTH])).alias("hashes")).select(
+        "doc_id", "text_hash", F.posexplode("hashes").alias("doc_at", "window")).where("window is not null")
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
@@ -57,13 +95,13 @@ def leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.8) -> Dat
     """
     items = benchmark.select("item_id", F.col("text").alias("item_text")).distinct().withColumn("item", F.xxhash64("item_id", "item_text"))
     item_windows = workspace.materialize(
-        items.select("item", F.posexplode(_hashed(F.col("item_text"))).alias("at", "window")))
-    sizes = item_windows.groupBy("item").agg(F.count("*").alias("n_windows"))
+        _item_windows(items))
+    sizes = item_windows.groupBy("item").agg((F.max("at") + 1).alias("n_windows"))
     wanted = item_windows
     if item_windows.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(item_windows)
     found = workspace.materialize(
-        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_hashed(F.col("text"))).alias("doc_at", "window"))
+        _document_windows(documents)
         .join(wanted, "window")
         .select("doc_id", "text_hash", "item", "at", (F.col("doc_at") - F.col("at")).alias("shift")))
     key = ["doc_id", "text_hash", "item"]

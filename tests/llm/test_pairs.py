@@ -168,3 +168,14 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert clean.columns == documents.columns
     assert sorted(r.doc_id for r in clean.collect()) == [1, 3, 4, 5, 6, 7]
     assert decontamination.clean_documents(documents, benchmark.limit(0)).count() == len(rows)
+
+
+def found_pairs(spark, items, texts):
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    documents = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOC)
+    return {(r.doc_id, r.item_id): r.same_slots for r in decontamination.leaks(documents, benchmark).collect()}
+
+
+def test_leaks_in_capitals(spark):
+    texts = [f"SOME WORDS BEFORE. {APPLES.upper()} AND AFTER.", APPLES.upper().replace("12", "30"), APPLES.title(), "OTHER WORDS IN CAPITALS " * 9]
+    assert found_pairs(spark, [APPLES], texts) == {(0, 0): True, (1, 0): False, (2, 0): True}

@@ -7,20 +7,23 @@ in capitals or titles every word looks like one.  Windows of five words of
 both forms are hashed and joined.
 
 A document holds an item if it has at least ``share`` of the item's windows and
-fills its slots consistently: along the best alignment, equal slot values in the
-item are equal in the document and different ones differ.
+one place there tells it consistently: equal slot values in the item are equal in the
+document.  Each window aligns its own slots, so inserted words do no harm.  If nearly
+all windows hold the item's own values, one that strays does not matter.
 
 Null and blank texts match nothing.  An item of fewer than five words counts as
 one window.  Rows that share ``doc_id`` are judged by their own texts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake import workspace
 from reviewlake.llm.columns import let, windows, words
 
 WIDTH = 5
+#: Share of an item's windows that must hold its own values to pass without consistent slots.
+VERBATIM = 0.9
 NUMBER, UNIT, NAME = "#", "~", "@"
 #: Marks after which a capital letter says nothing.
 MARKS = "."
@@ -81,9 +84,35 @@ def _item_windows(items: DataFrame) -> DataFrame:
 
 
 def _document_windows(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, doc_at, window)."""
-    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_both(F.col("text"), [WIDTH])).alias("hashes")).select(
-        "doc_id", "text_hash", F.posexplode("hashes").alias("doc_at", "window")).where("window is not null")
+    """(doc, doc_at, window)."""
+    return documents.select(_document(), F.explode(_both(F.col("text"), [WIDTH])).alias("hashes")).select(
+        "doc", F.posexplode("hashes").alias("doc_at", "window")).where("window is not null")
+
+
+def _document() -> Column:
+    return F.xxhash64("doc_id", F.lit("|"), "text").alias("doc")
+
+
+def _places(found: DataFrame, enough: DataFrame, share: float) -> DataFrame:
+    """(doc, item, place, at, shift): the windows of each place where a document may tell an item.
+
+    A place is a shift that more windows have than any other less than an item's length
+    away.  Of each window the copy nearest to it counts.  The best place takes windows from the whole
+    document, the others from their surroundings, of which they need enough.
+    """
+    key = ["doc", "item"]
+    found = found.join(enough, key).select(*key, "n_windows", "at", "shift").distinct()
+    shifts = found.groupBy(*key, "n_windows", "shift").agg(F.struct(F.count("*").alias("n"), (-F.col("shift")).alias("back")).alias("rank"))
+    near = Window.partitionBy(*key).orderBy(F.col("shift") / F.col("n_windows")).rangeBetween(-1, 1)
+    places = (
+        shifts.select(*key, F.col("shift").alias("place"), "rank", F.max("rank").over(near).alias("top"), F.max("rank").over(Window.partitionBy(*key)).alias("best"))
+        .where("rank = top").select(*key, "place", (F.col("rank") == F.col("best")).alias("best")))
+    away = F.abs(F.col("shift") - F.col("place"))
+    chosen = (
+        found.join(places, key).where(F.col("best") | (away <= F.col("n_windows")))
+        .groupBy(*key, "place", "best", "n_windows", "at").agg(F.min_by("shift", F.struct(away, "shift")).alias("shift")))
+    held = F.count("*").over(Window.partitionBy(*key, "place"))
+    return chosen.withColumn("held", held).where(F.col("best") | (F.col("held") >= share * F.col("n_windows"))).select(*key, "place", "at", "shift")
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
@@ -91,50 +120,51 @@ def leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.8) -> Dat
 
     Returns doc_id, text_hash (xxhash64 of the text), item_id, coverage (share
     of the item's windows), n_slots and same_slots (whether the slots also hold
-    the item's own values).
+    the item's own values, in any case).
     """
     items = benchmark.select("item_id", F.col("text").alias("item_text")).distinct().withColumn("item", F.xxhash64("item_id", "item_text"))
-    item_windows = workspace.materialize(
-        _item_windows(items))
+    item_windows = workspace.materialize(_item_windows(items))
     sizes = item_windows.groupBy("item").agg((F.max("at") + 1).alias("n_windows"))
     wanted = item_windows
     if item_windows.count() <= BROADCAST_WINDOWS:
-        wanted = F.broadcast(item_windows)
+        wanted = F.broadcast(wanted)
     found = workspace.materialize(
-        _document_windows(documents)
-        .join(wanted, "window")
-        .select("doc_id", "text_hash", "item", "at", (F.col("doc_at") - F.col("at")).alias("shift")))
-    key = ["doc_id", "text_hash", "item"]
+        _document_windows(documents).join(wanted, "window")
+        .select("doc", "item", "at", (F.col("doc_at") - F.col("at")).alias("shift")))
+    key = ["doc", "item"]
     enough = workspace.materialize(
         found.groupBy(*key, "at").agg(F.lit(1).alias("one")).groupBy(*key).agg(F.count("*").alias("n"))
         .join(sizes, "item").where(F.col("n") >= share * F.col("n_windows"))
-        .select(*key, (F.col("n") / F.col("n_windows")).alias("coverage")))
-    theirs = enough.select(*[F.col(c).alias(f"_{c}") for c in key], "coverage")
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
-    best = (
-        found.join(theirs, same).groupBy(*key, "coverage", "shift").agg(F.count("*").alias("n"))
-        .groupBy(*key, "coverage").agg(F.max_by("shift", F.struct("n", -F.col("shift"))).alias("shift")).join(items, "item")
-    )
-    texts = documents.select(F.col("doc_id").alias("_doc"), "text", F.xxhash64("text").alias("_hash"))
-    joined = best.join(texts, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash"))).dropDuplicates(key)
+        .select(*key, "n_windows", (F.col("n") / F.col("n_windows")).alias("coverage")))
+    places = _places(found, enough.drop("coverage"), share).groupBy(*key).agg(F.collect_list(F.struct("place", "at", "shift")).alias("windows"))
+    texts = documents.select(_document(), "doc_id", "text").join(enough.select("doc").distinct(), "doc").dropDuplicates(["doc"])
+    names = texts.select("doc", "doc_id", F.xxhash64("text").alias("text_hash"))
 
     def slots(s):
-        """(item value, document value) for each slot that both templates have at the aligned place."""
-        kinds = F.array(F.lit(NUMBER), F.lit(UNIT), F.lit(NAME))
-        each = F.transform(s.item_template, lambda t, i: F.struct(
-            F.get(s.item_raw, i).alias("item"),
-            F.when(F.array_contains(kinds, t) & (F.get(s.doc_template, i + s.shift) == t), F.get(s.doc_raw, i + s.shift)).alias("doc")))
-        return F.filter(each, lambda x: x.doc.isNotNull())
+        """Each window with (at, item value, document value) of its slots."""
+        slot = lambda w, k: F.struct(
+            (w.at + k).alias("slot"), F.get(s.item, w.at + k).alias("item_value"), F.get(s.doc, w.at + k + w.shift).alias("doc_value"))
+        kinds = lambda w, k: F.get(s.template, w.at + k).isin(NUMBER, UNIT, NAME)
+        return F.transform(s.windows, lambda w: F.struct(w.place.alias("place"), F.transform(
+            F.filter(F.array(*[F.lit(k) for k in range(WIDTH)]), lambda k: kinds(w, k)), lambda k: slot(w, k)).alias("slots")))
 
     both = F.struct(
-        template_words(F.col("item_text")).alias("item_template"), raw_words(F.col("item_text")).alias("item_raw"),
-        template_words(F.col("text")).alias("doc_template"), raw_words(F.col("text")).alias("doc_raw"), "shift")
-    distinct = lambda a: F.size(F.array_distinct(a))
-    judged = joined.select("doc_id", "text_hash", "item_id", "coverage", let(both, slots).alias("slots"))
-    pairs = distinct(F.col("slots"))
-    return judged.where((pairs == distinct(F.col("slots.item"))) & (pairs == distinct(F.col("slots.doc")))).select(
-        "doc_id", "text_hash", "item_id", "coverage", F.size("slots").alias("n_slots"),
-        F.forall("slots", lambda x: x.item == x.doc).alias("same_slots"))
+        template_words(F.col("item_text")).alias("template"), raw_words(F.col("item_text")).alias("item"), raw_words(F.col("text")).alias("doc"), "windows")
+    told = workspace.materialize(places.join(items, "item").join(texts, "doc").select(*key, F.inline(let(both, slots))))
+    place = [*key, "place"]
+    own = told.groupBy(*place).agg(F.count_if(F.forall("slots", lambda x: x.item_value == x.doc_value)).alias("n_own"))
+    # A slot that two windows align differently may hold either value.
+    values = (
+        told.select(*place, F.inline("slots")).groupBy(*place, "item_value", "slot").agg(F.collect_set("doc_value").alias("may"))
+        .groupBy(*place, "item_value").agg(F.count("*").alias("n"), F.collect_list("may").alias("may"))
+        .withColumn("may", F.aggregate("may", F.col("may")[0], F.array_intersect)))
+    slots_of = values.groupBy(*place).agg(
+        F.sum("n").alias("n_slots"), F.bool_and(F.size("may") > 0).alias("consistent"), F.bool_and(F.array_contains("may", F.col("item_value"))).alias("same_slots"))
+    judged = own.join(slots_of, place, "left").join(enough, key).where(
+        F.coalesce("consistent", F.lit(True)) | (F.col("n_own") >= VERBATIM * F.col("n_windows")))
+    best = judged.groupBy(*key, "coverage").agg(
+        F.max(F.struct(F.coalesce("same_slots", F.lit(True)).alias("same_slots"), F.coalesce("n_slots", F.lit(0)).cast("int").alias("n_slots"))).alias("best"))
+    return best.join(names, "doc").join(items, "item").select("doc_id", "text_hash", "item_id", "coverage", "best.n_slots", "best.same_slots")
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:

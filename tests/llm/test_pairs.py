@@ -179,3 +179,15 @@ def found_pairs(spark, items, texts):
 def test_leaks_in_capitals(spark):
     texts = [f"SOME WORDS BEFORE. {APPLES.upper()} AND AFTER.", APPLES.upper().replace("12", "30"), APPLES.title(), "OTHER WORDS IN CAPITALS " * 9]
     assert found_pairs(spark, [APPLES], texts) == {(0, 0): True, (1, 0): False, (2, 0): True}
+
+
+def test_leaks_with_coinciding_values_and_inserted_words(spark):
+    """Questions made up for the test."""
+    smith = "Yesterday Anna Smith went to the market with a basket of pears and on the way back home she met the sister of Anna Smith again"
+    texts = [
+        APPLES.replace("12", "7").replace("for 5", "for 7"), smith.replace("pears", "ripe pears"),
+        smith.replace("Anna Smith", "Clara Jones").replace("pears", "ripe pears"),
+        f"{APPLES.replace('12', '30', 1).replace('Anna', 'Clara', 1)} {'More words. ' * 20} {APPLES.replace('12', '40')}",
+        smith.replace("Anna Smith again", "Clara Jones again").replace("Yesterday Anna", "Yesterday Berta"),
+    ]
+    assert found_pairs(spark, [APPLES, smith], texts) == {(0, 0): False, (1, 1): True, (2, 1): False, (3, 0): False}

@@ -11,8 +11,9 @@ one place there tells it consistently: equal slot values in the item are equal i
 document.  Each window aligns its own slots, so inserted words do no harm.  If nearly
 all windows hold the item's own values, one that strays does not matter.
 
-Null and blank texts match nothing.  An item of fewer than five words counts as
-one window.  Rows that share ``doc_id`` are judged by their own texts.
+Null and blank texts match nothing.  An item of fewer than five words is one
+window of its own length; if it has only placeholders, its own words count instead.
+Rows that share ``doc_id`` are judged by their own texts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +27,7 @@ WIDTH = 5
 VERBATIM = 0.9
 NUMBER, UNIT, NAME = "#", "~", "@"
 #: Marks after which a capital letter says nothing.
-MARKS = "."
+MARKS = ".:!?"
 UNITS = (
     "mm|cm|m|km|in|ft|yd|mi|inch|inches|feet|foot|yards?|miles?|met(?:er|re)s?|kilomet(?:er|re)s?|mg|g|kg|t|lbs?|oz|grams?|kilograms?|pounds?"
     "|tons?|ml|l|lit(?:er|re)s?|gallons?|s|sec|min|h|seconds?|minutes?|hours?|days?|weeks?|months?|years?|km/h|mph|dollars?|euros?|cents?|percent|degrees?"
@@ -37,7 +38,7 @@ BROADCAST_WINDOWS = 2_000_000
 
 def _plain(text: Column) -> Column:
     """Without punctuation except ``MARKS``, which tell names from first words."""
-    return F.translate(text, ",;:!?\"()[]{}*_`“”„«»", "")
+    return F.translate(text, ",;\"()[]{}*_`“”„«»", "")
 
 
 def _measured(text: Column) -> Column:
@@ -78,14 +79,21 @@ def _both(text: Column, widths: list[int]) -> Column:
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """(item, at, window)."""
-    return items.select("item", F.explode(_both(F.col("item_text"), [WIDTH])).alias("hashes")).select(
-        "item", F.posexplode("hashes").alias("at", "window")).where("window is not null")
-
-
-def _document_windows(documents: DataFrame) -> DataFrame:
-    """(doc, doc_at, window)."""
-    return documents.select(_document(), F.explode(_both(F.col("text"), [WIDTH])).alias("hashes")).select(
+    """(item, at, window), and ``width`` of the window."""
+    template = template_words(F.col("item_text"))
+    bare = (F.size(template) < WIDTH) & F.forall(template, lambda t: t.isin(NUMBER, UNIT, NAME))
+    hashes = F.when(bare, F.array(windows(_hashed(raw_words(F.col("item_text"))), WIDTH))).otherwise(_both(F.col("item_text"), [WIDTH]))
+    return items.select("item", F.least(F.size(template), F.lit(WIDTH)).alias("width"), F.explode(hashes).alias("hashes")).select(
+        "item", "width", F.posexplode("hashes").alias("at", "window")).where("window is not null")
+
+
+def _document_windows(documents: DataFrame, short: list[int]) -> DataFrame:
+    """(doc, doc_at, window) for windows of WIDTH words and of the ``short`` widths."""
+    text = F.col("text")
+    hashes = _both(text, [WIDTH, *short])
+    if short:
+        hashes = F.concat(hashes, let(_hashed(raw_words(text)), lambda w: F.array(*[windows(w, n) for n in short])))
+    return documents.select(_document(), F.explode(hashes).alias("hashes")).select(
         "doc", F.posexplode("hashes").alias("doc_at", "window")).where("window is not null")
 
 
@@ -125,11 +133,12 @@ def leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.8) -> Dat
     items = benchmark.select("item_id", F.col("text").alias("item_text")).distinct().withColumn("item", F.xxhash64("item_id", "item_text"))
     item_windows = workspace.materialize(_item_windows(items))
     sizes = item_windows.groupBy("item").agg((F.max("at") + 1).alias("n_windows"))
-    wanted = item_windows
+    short = sorted(r.width for r in item_windows.where(F.col("width") < WIDTH).select("width").distinct().collect())
+    wanted = item_windows.drop("width")
     if item_windows.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
     found = workspace.materialize(
-        _document_windows(documents).join(wanted, "window")
+        _document_windows(documents, short).join(wanted, "window")
         .select("doc", "item", "at", (F.col("doc_at") - F.col("at")).alias("shift")))
     key = ["doc", "item"]
     enough = workspace.materialize(

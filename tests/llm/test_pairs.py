@@ -163,10 +163,10 @@ def test_leaks_with_other_numbers_and_names(spark):
     ]
     documents = spark.createDataFrame(rows, DOC)
     found = {(r.doc_id, r.item_id): r.same_slots for r in decontamination.leaks(documents, benchmark).collect()}
-    assert found == {(1, 1): True, (2, 1): False, (8, 2): True}
+    assert found == {(1, 1): True, (2, 1): False, (7, 2): True, (8, 2): True}
     clean = decontamination.clean_documents(documents, benchmark)
     assert clean.columns == documents.columns
-    assert sorted(r.doc_id for r in clean.collect()) == [1, 3, 4, 5, 6, 7]
+    assert sorted(r.doc_id for r in clean.collect()) == [1, 3, 4, 5, 6]
     assert decontamination.clean_documents(documents, benchmark.limit(0)).count() == len(rows)
 
 
@@ -191,3 +191,13 @@ def test_leaks_with_coinciding_values_and_inserted_words(spark):
         smith.replace("Anna Smith again", "Clara Jones again").replace("Yesterday Anna", "Yesterday Berta"),
     ]
     assert found_pairs(spark, [APPLES, smith], texts) == {(0, 0): False, (1, 1): True, (2, 1): False, (3, 0): False}
+
+
+def test_short_leaks(spark):
+    """Questions made up for the test."""
+    items = ["Name the capital", "What is the tallest mountain", "42", "Who wrote the first long novel"]
+    texts = [
+        "First question: Name the capital of France and two rivers", "Question: What is the tallest mountain on earth?",
+        "There are 17 of them in all the rooms here", "There are 42 of them in all the rooms here", "Really? Who wrote the first long novel?",
+    ]
+    assert found_pairs(spark, items, texts) == {(0, 0): True, (1, 1): True, (3, 2): True, (4, 3): True}

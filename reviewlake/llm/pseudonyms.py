@@ -25,16 +25,22 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 FIRST_DAY, DAYS = datetime.date(1900, 1, 1).toordinal(), 73049  # to 2099-12-31
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+EMAIL = r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])"
+IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
+DATE = r"(?<![\w/-])\d{4}-\d\d-\d\d(?![\w/-])"
+ACCESS_KEY = r"(?<!\w)A[KS]IA[A-Z0-9]{16}(?!\w)"
+HEX = r"(?<!\w)(?=[0-9A-Fa-f]{0,39}[0-9])(?=[0-9]{0,39}[A-Fa-f])[0-9A-Fa-f]{40}(?!\w)"
+#: A secret follows its key word.  Values with a format of their own keep it there too, so they stay equal everywhere.
 VALUES = re.compile(
-    r"(?P<email>(?<![\w.+%-])[\w.+%-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-]))"
-    r"|(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))"
-    r"|(?P<date>(?<![\w/-])\d{4}-\d\d-\d\d(?![\w/-]))"
+    rf"(?P<email>{EMAIL})|(?P<ip>{IP})|(?P<date>{DATE})"
     r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w))"
     r"|(?P<card>(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-]))"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
-    r"|(?P<key>(?<!\w)A[KS]IA[A-Z0-9]{16}(?!\w))"
-    r"|(?P<secret>(?:(?<=password=)|(?<=secret=)|(?<=token=)|(?<=password: )|(?<=secret: )|(?<=token: ))[A-Za-z0-9]{6,128}(?!\w))"
-    r"|(?P<hex>(?<!\w)(?=[0-9a-f]{0,38}[0-9])(?=[0-9a-f]{0,38}[a-f])[0-9a-f]{40}(?!\w))"
+    rf"|(?P<key>{ACCESS_KEY})"
+    r"|(?P<lead>[PSTpst](?i:(?<=p)assword|(?<=s)ecret|(?<=t)oken)[\"']?[ \t]{0,8}(?::?=>?|:)[ \t]{0,8}[\"']?)"
+    rf"(?!{EMAIL}|{IP}|{DATE}|{ACCESS_KEY}|{HEX})"
+    r"(?P<secret>(?<=[\"'])[^\s\"']{6,128}(?=[\"'])|[A-Za-z0-9]{6,128}(?!\w))"
+    rf"|(?P<hex>{HEX})"
 )
 
 
@@ -119,13 +125,19 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str:
         return _filled(value, f"{plain[:2]}{_iban_check(plain[:2], account):02}{account}")
     if kind == "key":
         return value[:4] + _characters(value[4:], key, kind, back, (DIGITS + UPPER,))
-    return _characters(value, key, kind, back, (DIGITS + "abcdef",) if re.fullmatch("[0-9a-f]+", value) else (DIGITS, LOWER, UPPER))
+    if kind == "hex":
+        if value not in (value.lower(), value.upper()):
+            return _characters(value, key, kind, back, (DIGITS, "abcdef", "ABCDEF"))
+        made = _characters(value.lower(), key, kind, back, (DIGITS + "abcdef",))
+        return made.upper() if value == value.upper() else made
+    return _characters(value, key, kind, back)
 
 
 def pseudonymise(text: Column, key: bytes, back: bool = False) -> Column:
     """``text`` with its private values replaced; ``back`` restores them."""
     def replaced(match: re.Match) -> str:
-        return pseudonym(match.lastgroup, match[0], key, back)
+        lead = match["lead"] or ""
+        return lead + pseudonym(match.lastgroup, match[0][len(lead):], key, back)
 
     @F.pandas_udf("string")
     def each(texts: pd.Series) -> pd.Series:

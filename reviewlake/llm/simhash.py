@@ -76,7 +76,7 @@ def _spanning_links(batches):
                 if not front:
                     front, left = [left[0]], left[1:]
                 node = front.pop()
-                near = np.bitwise_count(left ^ node) <= radius
+                near = np.bitwise_count((left ^ node).view(np.uint64)) <= radius  # of signed numbers it counts the absolute value
                 found += [(node, other) for other in left[near]]
                 front += list(left[near])
                 left = left[~near]

@@ -66,6 +66,19 @@ def test_near_duplicates_equal_brute_force(spark, bucket):
     assert all(found[i].fingerprint == f"{b:016x}" for i, b in bits.items())
 
 
+@pytest.mark.parametrize("bucket", [4096, 1])
+def test_links_across_the_highest_bit(spark, bucket):
+    rng = random.Random(8)
+    pairs = []
+    for flips in [[63], [63, 0], [63, 62], [63, 5, 40], [63, 1, 2]] * 4:
+        bits = rng.getrandbits(64)
+        pairs.append([b - (b >> 63 << 64) for b in (bits, bits ^ sum(1 << i for i in flips))])
+    frame = spark.createDataFrame([(b,) for pair in pairs for b in pair], "bits long")
+    links = [(r.a, r.b) for r in simhash.near_links(frame, bucket=bucket).collect()]
+    nodes = {b for pair in pairs for b in pair}
+    assert groups(nodes, links) == groups(nodes, pairs)
+
+
 def test_one_document_of_each_group_stays(spark):
     same = "the same words in both texts here"
     rows = [(1, same, "a"), (1, same, "b"), (2, same.upper(), "c"), (3, "something else entirely, with other words", None)]

@@ -121,27 +121,39 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS, bucket: int = BUCK
     return links
 
 
+def _placed(documents: DataFrame, radius: int, width: int, bucket: int) -> DataFrame:
+    """(doc_id, text_hash, bits, group) of each row."""
+    signed = workspace.materialize(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), width).alias("bits")))
+    groups = connected(near_links(signed.select("bits").distinct(), radius, bucket)).toDF("bits", "component")
+    return workspace.materialize(
+        signed.join(groups, "bits", "left").select("doc_id", "text_hash", "bits", F.coalesce("component", "bits").alias("group")))
+
+
 def near_duplicates(documents: DataFrame, radius: int = RADIUS, width: int = SHINGLE, bucket: int = BUCKET) -> DataFrame:
     """Per document (doc_id, text): doc_id, fingerprint (16 hex digits), component_id.
 
     component_id is the least doc_id that links lead to, itself included; null
     ids count only where a group has no other.
     """
-    signed = workspace.materialize(documents.select("doc_id", fingerprint(F.col("text"), width).alias("bits")))
-    groups = connected(near_links(signed.select("bits").distinct(), radius, bucket)).toDF("bits", "component")
-    placed = workspace.materialize(
-        signed.join(groups, "bits", "left").select("doc_id", "bits", F.coalesce("component", "bits").alias("group")))
+    placed = _placed(documents, radius, width, bucket)
     least = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "group").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def first_of_each_group(documents: DataFrame, radius: int = RADIUS, width: int = SHINGLE) -> DataFrame:
-    """``documents`` without near-duplicates: of each group the row with the least doc_id stays (one, if it repeats)."""
-    found = near_duplicates(documents, radius, width)
-    gone = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
+    """``documents`` without near-duplicates: of each group the row with the least doc_id stays, null ids last.
+
+    Rows are told apart by doc_id and text, so other texts with the same id, or without one, are
+    not touched.  Of rows equal in both one stays.
+    """
+    placed = _placed(documents, radius, width, BUCKET)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    least = placed.groupBy("group").agg(F.min(place).alias("least"))
+    gone = placed.join(least, "group").where(~place.eqNullSafe(F.col("least"))).select("doc_id", "text_hash").distinct()
     rows = documents.select(F.struct("*").alias("row"))
-    kept = rows.join(gone, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left_anti")
-    if found.groupBy("doc_id").count().where("count > 1").isEmpty():
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    kept = rows.join(gone, same, "left_anti")
+    if placed.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty():
         return kept.select("row.*")
-    return kept.groupBy("row.doc_id").agg(F.first("row").alias("row")).select("row.*")
+    return kept.groupBy("row.doc_id", F.xxhash64("row.text")).agg(F.first("row").alias("row")).select("row.*")

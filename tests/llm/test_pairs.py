@@ -88,6 +88,14 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.first_of_each_group(spark.createDataFrame([], DOC)).count() == 0
 
 
+def test_unrelated_texts_with_null_and_repeated_ids_stay(spark):
+    rng = random.Random(3)
+    a, b, c, d, e = (sentence(rng, 40) for _ in range(5))
+    rows = [(1, a, None), (None, a.upper(), None), (None, b, None), (None, c, None), (None, c, None), (2, d, None), (2, e, None), (3, d.upper(), None)]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, DOC)).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted([("1", a), ("None", b), ("None", c), ("2", d), ("2", e)])
+
+
 def word_bits(line):
     """SimHash over the different words of a line, bit by bit."""
     hashes = [xxh64_intdigest(w, 42) for w in set(line.split())]

@@ -122,11 +122,9 @@ def test_repeated_lines_leave_one_occurrence(spark):
     ]
     frame = spark.createDataFrame(rows, DOC).withColumn("n_removed", F.lit("clash"))
     found = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.dedup_lines(frame).collect()}
-    x, y = word_bits(long), word_bits(near)
-    within = (x ^ y).bit_count() <= 10 and sum((x ^ y) >> at & (1 << width) - 1 == 0 for at, width in line_dedup.BLOCKS) >= 2
     assert SequenceMatcher(None, long, near).ratio() > 0.8
     assert found[1] == (f"{long}\nonly here\n---", 0)
-    assert found[2] == (("first\n---\nShared, line!", 1) if within else (f"first\n{near}\n---\nShared, line!", 0))
+    assert found[2] == ("first\n---\nShared, line!", 1)
     assert found[3] == (other, 1)
     assert found[4] == (None, 0) and found[5] == ("", 0) and found[6] == ("twice", 1)
 
@@ -169,6 +167,23 @@ def test_near_lines_are_found_like_brute_force(spark):
     assert groups(bits, links) == groups(bits, links + near)
 
 
+def test_most_changed_lines_of_ordinary_length_are_found(spark):
+    rng = random.Random(4)
+    pairs = []
+    while len(pairs) < 400:
+        line = sentence(rng, rng.randrange(10, 31)).lower().split()
+        changed = list(line)
+        for _ in range(rng.randrange(1, 1 + len(line) // 7)) if len(line) > 13 else [0]:
+            changed[rng.randrange(len(line))] = sentence(rng, 1)
+        x, y = " ".join(line), " ".join(changed)
+        if x != y and 5 * distance(x, y) <= max(len(x), len(y)):
+            pairs.append((x, y))
+    lines = line_dedup.normal_lines(spark.createDataFrame([(i, "\n".join(p), None) for i, p in enumerate(pairs)], DOC)).cache()
+    hashes = {r.line: r.line_hash for r in lines.collect()}
+    linked = groups(set(hashes.values()), [(r.a, r.b) for r in line_dedup.line_links(lines).collect()])
+    assert sum(linked[hashes[x]] == linked[hashes[y]] for x, y in pairs) >= 0.95 * len(pairs)
+
+
 # Questions made up for the test.
 APPLES = "If Anna buys 12 apples for 5 dollars and then sells 12 apples to her friend Boris, how many dollars does Anna have left over?"
 

@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import decontamination, line_dedup, lm_scoring, mixing, pseudonyms, quality, simhash, token_files
+from reviewlake.llm import (
+    decontamination, line_dedup, lm_scoring, mixing, phrases, pseudonyms, quality, repeated_spans, simhash, token_files)
 
 #: Scores from here on count as good.
 GOOD = 0.3
@@ -75,3 +76,14 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark questions, and which."""
     return decontamination.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def cut_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has."""
+    done = repeated_spans.remove_repeats(table(spark, folder, "documents"))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))

@@ -14,6 +14,7 @@ Records are rows of a Parquet table.  Spark commits whole task outputs to any
 storage it knows, so a lost executor leaves no torn file.
 """
 
+import functools
 import os
 import re
 import zlib
@@ -32,6 +33,8 @@ BLOCK, LANES = 1024, 16
 RECORD_IDS = 1 << 18
 #: Bits that an exception takes: its position and its value.
 EXCEPTION_BITS = 64
+#: Memory that a word kept by the encoder takes besides its own characters.
+ENTRY_BYTES = 250
 RECORD = (
     "part int, record int, doc_ids array<long>, lengths array<long>, n_ids long,"
     " bases binary, widths binary, starts binary, packed binary, exception_at binary, exception_values binary"
@@ -102,26 +105,29 @@ class WordEncoder(dict):
     A plain word is a stem, which it shares with other cases of the word, and the
     marks behind it; both are tokenized once.  Any other word is a piece of its
     own.  A word's value is its stem's number and its marks' number in one integer.
-    Words and stems are kept up to a limit, then forgotten.
+    Words and stems are kept up to ``most_bytes``, then forgotten.
     """
 
     PLAIN = re.compile(r"([a-zß-öø-ɏ]+)([.,!?|%&*$#]*)")
     #: Numbers from here on are stems, the rest are other pieces.
     STEMS = 1 << 24
 
-    def __init__(self, path: str, most_words: int = 300_000, most_stems: int = 600_000):
+    def __init__(self, path: str, most_bytes: int = 128 << 20):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.most_words, self.most_stems = Tokenizer.from_file(path), most_words, most_stems
+        self.tokenizer, self.most_bytes = Tokenizer.from_file(path), most_bytes
         vocabulary = self.tokenizer.get_vocab()
+        if self.tokenizer.encode("Ab").ids != self.tokenizer.encode("ab").ids or "a</w>" not in vocabulary:
+            raise ValueError(f"not a lower-casing tokenizer with word ends: {path}")
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.reset()
 
     def reset(self):
         self.clear()
+        self.used = 0
         self.stems, self.new, self.others = {}, [], {"": 0}
         self.stem_ids, self.other_ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         self.stem_sizes, self.other_sizes = [np.zeros(0, np.int64)], [0]
@@ -135,6 +141,7 @@ class WordEncoder(dict):
         return self.others[text]
 
     def __missing__(self, word: bytes) -> int:
+        self.used += ENTRY_BYTES + 10 * len(word)  # the word, its piece and their ids
         text = word.decode()
         plain = self.PLAIN.fullmatch(text.lower())
         if plain:
@@ -161,10 +168,8 @@ class WordEncoder(dict):
 
     def documents(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts with ``end_id`` behind each, and the number of ids of each."""
-        if len(self.stems) > self.most_stems or len(self.others) > self.most_words:
+        if self.used > self.most_bytes:
             self.reset()
-        elif len(self) > self.most_words:
-            self.clear()
         found = [np.array(list(map(self.__getitem__, text.split())), np.int64) for text in texts]
         self._learn()
         words = np.concatenate([*found, np.zeros(0, np.int64)])
@@ -179,19 +184,26 @@ class WordEncoder(dict):
         return np.insert(ids, edges[1:], end_id), np.diff(edges) + 1
 
 
-_encoders: dict[str, WordEncoder] = {}
+@functools.lru_cache(maxsize=1)
+def encoder_of(path: str) -> WordEncoder:
+    """The encoder that all tasks of one Python worker share.
+
+    Tasks must reach it through this function: it travels to them by name, and a
+    variable of this module by value, which would be a new, empty one each time.
+    """
+    return WordEncoder(path)
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Tokenize ``documents`` (doc_id, text) and write them to a new table at ``path``.
 
     ``tokenizer`` is a file of the tokenizers library that every executor can
-    read; its pre-tokenizer must split at white space and mark word ends with
-    ``</w>``.  A null text counts as empty.
+    read; it must lower-case text, split it at white space and mark word ends with
+    ``</w>``, or a ValueError is raised.  A null text counts as empty.
     """
 
     def records(batches):
-        encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, WordEncoder(tokenizer))
+        encoder = encoder_of(tokenizer)
         part, number, ids, docs, lengths = TaskContext.get().partitionId(), 0, [], [], []
 
         def closed():

@@ -33,6 +33,8 @@ LONGEST, LEAST, REPORTED = 3, 10, 2000
 COVERED = 50
 #: Text in the sample, and bits in the map of proposed phrases.
 SAMPLE_BYTES, MAP_BITS = 32 << 20, 1 << 26
+#: Text that a task counts at once.
+PART_BYTES = 6 << 20
 #: For each byte: part of a word, between words, or a mark between pieces.
 IN_WORD, SPACE, MARK = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -81,8 +83,11 @@ class Words:
 
 
 def by_language(batch: pd.DataFrame):
+    """(lang, words) of a batch, for some megabytes of text at a time."""
     for lang, rows in batch.groupby("lang"):
-        yield lang, Words(lang, rows["text"])
+        part = rows["text"].str.len().cumsum() // PART_BYTES
+        for _, texts in rows["text"].groupby(part):
+            yield lang, Words(lang, texts)
 
 
 def within(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:

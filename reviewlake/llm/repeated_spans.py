@@ -23,11 +23,11 @@ A null text is empty.  Rows with equal doc_ids are documents of their own and ta
 each other.  Rows without a doc_id come after all others.  Other columns are ignored.
 """
 
-import itertools
+import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.llm.rolling import BLOCK, Spans, mixed
@@ -39,6 +39,8 @@ WIDEST = SPAN - TRIGGER + 1
 CHUNK_BYTES = 16 << 20
 #: Triggers in more documents than this have their phrases cut into single strings.
 MANY = 1000
+#: Phrases whose suffixes are sorted together, about.
+SORTED = 10_000
 #: What a chunk is told about: a phrase, a shared trigger, or one in very many documents.
 PHRASE, SHARED, COMMON = 0, 1, 2
 
@@ -67,10 +69,23 @@ def least_ahead(h: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(h[:-rest], h[rest:]) if rest else h
 
 
-def parse(texts, common: np.ndarray) -> pd.DataFrame:
-    """The phrases of ``texts``: row, start, n (strings in the phrase), trigger, phrase (its hash).
+def key_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """A hash's bucket, then 32 more of its bits.
 
-    Triggers in the sorted array ``common`` get phrases of one string.
+    A bucket has about as many triggers at any size of the input, so few
+    triggers share a key; those that do only cost a comparison.
+    """
+    return (hashes % np.uint64(buckets) << np.uint64(32) | hashes >> np.uint64(32)).view("int64")
+
+
+def phrase_hashes(spans: Spans, at: np.ndarray, n: np.ndarray) -> np.ndarray:
+    return mixed(spans.hashed(at, at + n + SPAN - 1) + n.astype(np.uint64))
+
+
+def parse(texts, buckets: int, common=()) -> pd.DataFrame:
+    """The phrases of ``texts``: row, start, n (strings in the phrase), trigger (its key), phrase (its hash).
+
+    Triggers in ``common`` get phrases of one string.
     """
     found = [pd.DataFrame({"row": [], "start": [], "n": [], "trigger": [], "phrase": []}, dtype="int64")]
     for block in blocks(texts):
@@ -87,58 +102,97 @@ def parse(texts, common: np.ndarray) -> pd.DataFrame:
         # Strings that would run into the next piece don't exist.
         n = np.minimum(np.append(at[1:], len(trigger)), (begins + sizes - SPAN + 1)[piece]) - at
         at, piece, n = at[n > 0], piece[n > 0], n[n > 0]
-        most = np.where(np.isin(trigger[at], common), 1, WIDEST)
+        key = key_of(mixed(trigger[at]), buckets)
+        most = np.where(np.isin(key, common), 1, WIDEST)
         parts = -(-n // most)
         nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        at, piece, n, most = (np.repeat(x, parts) for x in (at, piece, n, most))
+        at, piece, n, most, key = (np.repeat(x, parts) for x in (at, piece, n, most, key))
         at, n = at + nth * most, np.minimum(n - nth * most, most)
-        phrase = mixed(spans.hashed(at, at + n + SPAN - 1) + n.astype(np.uint64))
         found.append(pd.DataFrame({
             "row": np.array(rows)[piece], "start": np.array(starts)[piece] + at - begins[piece], "n": n,
-            "trigger": trigger[at].view("int64"), "phrase": phrase.view("int64")}))
+            "trigger": key, "phrase": phrase_hashes(spans, at, n).view("int64")}))
     return pd.concat(found, ignore_index=True)
 
 
-def triggers(chunk: pd.DataFrame) -> pd.DataFrame:
-    """(chunk, trigger, n) of a chunk's documents, ``n`` the documents that have the trigger."""
-    parsed = parse(chunk["text"], np.array([], "uint64"))
+def by_bucket(keys: np.ndarray):
+    """(bucket, slice) for each bucket in sorted ``keys``."""
+    bucket = keys >> 32
+    edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+    return [(int(bucket[a]), slice(a, b)) for a, b in zip(edges[:-1], edges[1:])] if len(keys) else []
+
+
+def triggers(chunk: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """A chunk's triggers packed by bucket, each with the number of documents that have it."""
+    parsed = parse(chunk["text"], buckets)
     pairs = pd.DataFrame({"trigger": parsed["trigger"], "doc": chunk["doc"].to_numpy()[parsed["row"]]}).drop_duplicates()
-    trigger, n = np.unique(pairs["trigger"], return_counts=True)
-    return pd.DataFrame({"chunk": chunk["chunk"].iloc[0], "trigger": trigger, "n": n})
+    keys, n = np.unique(pairs["trigger"].to_numpy("int64"), return_counts=True)
+    low, n = keys.astype("<u4"), np.minimum(n, 65535).astype("<u2")
+    return pd.DataFrame(
+        [(bucket, chunk["chunk"].iloc[0], low[s].tobytes(), n[s].tobytes()) for bucket, s in by_bucket(keys)],
+        columns=["bucket", "chunk", "low", "n"])
+
+
+def shared_triggers(bucket: pd.DataFrame, many: int) -> pd.DataFrame:
+    """For each chunk, its triggers in a bucket that are in more than one document."""
+    lows, ns = ([np.frombuffer(x, kind) for x in bucket[c]] for c, kind in (("low", "<u4"), ("n", "<u2")))
+    low, place = np.unique(np.concatenate(lows), return_inverse=True)
+    total = np.bincount(place, np.concatenate(ns))[place]
+    told, high = [], int(bucket["bucket"].iloc[0]) << 32
+    for chunk, keys, n in zip(bucket["chunk"], lows, np.split(total, np.cumsum([len(x) for x in lows])[:-1])):
+        for kind, chosen in ((SHARED, (n > 1) & (n <= many)), (COMMON, n > many)):
+            if chosen.any():
+                told.append((chunk, kind, (keys[chosen].astype("int64") | high).tobytes(), b""))
+    return pd.DataFrame(told, columns=["chunk", "kind", "hashes", "cuts"])
+
 
+def hashes(told: pd.DataFrame, *kinds: int) -> np.ndarray:
+    return np.frombuffer(b"".join(told["hashes"][told["kind"].isin(kinds)]), "int64")
 
-def common_triggers(shared: pd.DataFrame) -> np.ndarray:
-    return np.sort(shared["hash"][shared["kind"] == COMMON].to_numpy("int64").view("uint64"))
 
+def shared_phrases(texts, told: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """The phrases of ``texts`` whose trigger is in more than one document; ``single`` if they were cut."""
+    common = hashes(told, COMMON)
+    parsed = parse(texts if len(told) else [], buckets, common)
+    parsed = parsed[np.isin(parsed["trigger"], hashes(told, SHARED, COMMON))]
+    return parsed.assign(single=np.isin(parsed["trigger"], common))
 
-def dictionary(chunk: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
-    """Each different phrase of a chunk that has a shared trigger, with the first document that holds it."""
-    if chunk.empty or shared.empty:
-        return pd.DataFrame({"key": [], "chunk": [], "doc": [], "phrase": [], "text": []})
-    common = common_triggers(shared)
-    parsed = parse(chunk["text"], common)
-    parsed = parsed[np.isin(parsed["trigger"], shared["hash"])]
-    parsed = parsed.assign(doc=chunk["doc"].to_numpy()[parsed["row"]]).sort_values("doc", kind="stable").drop_duplicates("phrase")
-    single = np.isin(parsed["trigger"].to_numpy().view("uint64"), common)
+
+def dictionary(chunk: pd.DataFrame, told: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """Each different phrase of a chunk that has a shared trigger, with the first document that holds it, packed by bucket."""
     texts = chunk["text"].to_numpy()
-    return pd.DataFrame({
-        "key": np.where(single, parsed["phrase"], parsed["trigger"]), "chunk": chunk["chunk"].iloc[0], "doc": parsed["doc"],
-        "phrase": parsed["phrase"],
-        "text": [texts[row][start:start + n + SPAN - 1] for row, start, n in zip(parsed["row"], parsed["start"], parsed["n"])]})
+    parsed = shared_phrases(texts, told, buckets)
+    parsed = parsed.assign(doc=chunk["doc"].to_numpy("int64")[parsed["row"]]).sort_values("doc", kind="stable").drop_duplicates("phrase")
+    parsed["key"] = np.where(parsed["single"], key_of(parsed["phrase"].to_numpy().view("uint64"), buckets), parsed["trigger"])
+    parsed = parsed.sort_values("key", kind="stable")
+    words = [texts[row][start:start + n + SPAN - 1] for row, start, n in zip(parsed["row"], parsed["start"], parsed["n"])]
+    low, doc, n = parsed["key"].to_numpy().astype("<u4"), parsed["doc"].to_numpy(), parsed["n"].to_numpy().astype("u1")
+    return pd.DataFrame(
+        [(bucket, chunk["chunk"].iloc[0], low[s].tobytes(), doc[s].tobytes(), n[s].tobytes(), zlib.compress(b"".join(words[s]), 1))
+         for bucket, s in by_bucket(parsed["key"].to_numpy())], columns=["bucket", "chunk", "low", "doc", "n", "text"])
 
 
 def repeats(rows: pd.DataFrame) -> pd.DataFrame:
     """(chunk, phrase, cut): bit i of ``cut`` is set if the phrase's string i is also in an earlier document.
 
-    Holds all phrases of each key in ``rows``.
+    ``rows`` (low, chunk, doc, text) hold all phrases of each key in them.
     """
-    rows = rows[rows["key"].duplicated(keep=False)]
+    rows = rows[rows["low"].duplicated(keep=False)]
     # Equal phrases are sorted once, for the first document that has them.
     words = rows.sort_values("doc", kind="stable").drop_duplicates("text")
-    sizes = words["text"].str.len().to_numpy("int64")
-    n, begins = sizes - SPAN + 1, np.cumsum(sizes) - sizes
-    if not len(words):
-        return pd.DataFrame({"chunk": [], "phrase": [], "cut": []}, dtype="int64")
+    words = words.assign(n=words["text"].str.len().to_numpy("int64") - SPAN + 1, own_cut=0)
+    several = words["low"].duplicated(keep=False)
+    if several.any():
+        words.loc[several, "own_cut"] = earlier_suffixes(words[several])
+    known = pd.DataFrame({"text": words["text"], "owner": words["doc"], "own_cut": words["own_cut"], "all": np.left_shift(1, words["n"]) - 1})
+    rows = rows.merge(known, on="text")
+    rows["cut"] = np.where(rows["owner"] < rows["doc"], rows["all"], rows["own_cut"])
+    return rows[rows["cut"] != 0]
+
+
+def earlier_suffixes(words: pd.DataFrame) -> np.ndarray:
+    """For each phrase, sorted by document, the bits of its strings that an earlier document has, from a suffix array of all."""
+    n = words["n"].to_numpy()
+    begins = np.cumsum(n + SPAN - 1) - (n + SPAN - 1)
     nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
     text = np.frombuffer(b"".join(words["text"]), np.uint8)
     suffixes = np.lib.stride_tricks.sliding_window_view(text, SPAN)[np.repeat(begins, n) + nth]
@@ -149,42 +203,42 @@ def repeats(rows: pd.DataFrame) -> pd.DataFrame:
     doc = np.repeat(words["doc"].to_numpy("int64"), n)
     first = np.empty_like(doc)
     first[order] = doc[order][leads][np.cumsum(leads) - 1]
-    cut = np.add.reduceat(np.where(first < doc, np.int64(1) << nth, 0), np.cumsum(n) - n)
-    known = pd.DataFrame({"text": words["text"], "owner": words["doc"], "own_cut": cut, "all": (np.int64(1) << n) - 1})
-    rows = rows.merge(known, on="text")
-    rows["cut"] = np.where(rows["owner"] < rows["doc"], rows["all"], rows["own_cut"])
-    return rows.loc[rows["cut"] != 0, ["chunk", "phrase", "cut"]]
-
-
-def by_key(batches):
-    """``repeats`` over batches that are sorted by key, never splitting a key."""
-    held = []
-    for batch in batches:
-        if not batch.empty:
-            last = batch["key"].iloc[-1]
-            if batch["key"].iloc[0] != last:
-                ready = batch["key"] != last
-                yield repeats(pd.concat([*held, batch[ready]]))
-                held, batch = [], batch[~ready]
-            elif held and held[-1]["key"].iloc[-1] != last:
-                yield repeats(pd.concat(held))
-                held = []
-            held.append(batch)
-    if held:
-        yield repeats(pd.concat(held))
+    return np.add.reduceat(np.where(first < doc, np.int64(1) << nth, 0), np.cumsum(n) - n)
+
+
+def marked(bucket: pd.DataFrame) -> pd.DataFrame:
+    """For each chunk, which strings of its phrases in a bucket are repeats."""
+    parts = []
+    for chunk, low, doc, n, text in zip(*(bucket[c] for c in ("chunk", "low", "doc", "n", "text"))):
+        ends, text = np.cumsum(np.frombuffer(n, "u1").astype("int64") + SPAN - 1).tolist(), zlib.decompress(text)
+        parts.append(pd.DataFrame({
+            "low": np.frombuffer(low, "<u4"), "chunk": chunk, "doc": np.frombuffer(doc, "int64"),
+            "text": pd.Series([text[a:b] for a, b in zip([0, *ends], ends)], dtype=object)}))
+    rows = pd.concat(parts, ignore_index=True).sort_values("low", kind="stable", ignore_index=True)
+    edges = np.flatnonzero(np.diff(rows["low"].to_numpy("int64"), prepend=-1))
+    told, start = [], 0
+    while start < len(rows):  # some keys at a time: a suffix array takes many times the phrases' own memory
+        after = np.searchsorted(edges, start + SORTED)
+        stop = int(edges[after]) if after < len(edges) else len(rows)
+        found = repeats(rows.iloc[start:stop])
+        start = stop
+        if len(found):
+            n = found["text"].str.len().to_numpy("int64") - SPAN + 1
+            ends = np.cumsum(n + SPAN - 1)
+            spans = Spans(np.frombuffer(b"".join(found["text"]), np.uint8))
+            found = pd.DataFrame({"chunk": found["chunk"], "phrase": phrase_hashes(spans, ends - n - SPAN + 1, n).view("int64"), "cut": found["cut"]})
+            told += [(c, PHRASE, x["phrase"].to_numpy().tobytes(), x["cut"].to_numpy().astype("<u4").tobytes()) for c, x in found.groupby("chunk")]
+    return pd.DataFrame(told, columns=["chunk", "kind", "hashes", "cuts"])
 
 
-def cut_texts(chunk: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
+def cut_texts(chunk: pd.DataFrame, told: pd.DataFrame, buckets: int) -> pd.DataFrame:
     """(doc, has_id, kept, n_bytes, n_removed, n_spans) of a chunk's documents."""
-    if chunk.empty:
-        return pd.DataFrame({"doc": [], "has_id": [], "kept": [], "n_bytes": [], "n_removed": [], "n_spans": []})
-    texts, docs = chunk["text"].to_numpy(), chunk["doc"].to_numpy()
-    shared = marks[marks["kind"] != PHRASE]
-    parsed = parse(texts, common_triggers(shared)) if len(shared) else parse([], shared["hash"])
-    parsed = parsed[np.isin(parsed["trigger"], shared["hash"])]
+    texts, docs = chunk["text"].to_numpy(), chunk["doc"].to_numpy("int64")
+    parsed = shared_phrases(texts, told, buckets)
+    known = pd.Series(np.frombuffer(b"".join(told["cuts"]), "<u4").astype("int64"), hashes(told, PHRASE))
     # Phrases that an earlier document of this chunk has go whole; for the first one the dictionary knows.
     doc = pd.Series(docs[parsed["row"]], parsed.index)
-    cut = parsed["phrase"].map(marks[marks["kind"] == PHRASE].set_index("hash")["cut"]).fillna(0).astype("int64")
+    cut = parsed["phrase"].map(known).fillna(0).astype("int64")
     cut = cut.where(doc.groupby(parsed["phrase"]).transform("min") == doc, np.left_shift(1, parsed["n"]) - 1)
     nth, bit = np.nonzero((cut.to_numpy()[:, None] >> np.arange(WIDEST)) & 1)
     row, start = parsed["row"].to_numpy()[nth], parsed["start"].to_numpy()[nth] + bit
@@ -207,17 +261,18 @@ def remove_repeats(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES, many: i
     ``kept`` is binary: what is left may begin or end inside a character.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunk = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1 + size // chunk_bytes)).alias("chunk")
+    buckets = 1 + size // chunk_bytes
     chunks = documents.select(
-        chunk, F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), F.col("doc_id").isNotNull().alias("has_id"),
+        F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(buckets)).alias("chunk"),
+        F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), F.col("doc_id").isNotNull().alias("has_id"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")).groupBy("chunk")
-    everywhere = F.sum("n").over(Window.partitionBy("trigger"))
-    shared = (
-        chunks.applyInPandas(triggers, "chunk long, trigger long, n long").withColumn("n", everywhere).where("n > 1")
-        .select("chunk", F.col("trigger").alias("hash"), F.lit(0).cast("long").alias("cut"), F.when(F.col("n") > many, COMMON).otherwise(SHARED).alias("kind")))
-    phrases = chunks.cogroup(shared.groupBy("chunk")).applyInPandas(dictionary, "key long, chunk long, doc long, phrase long, text binary")
-    marks = phrases.repartition("key").sortWithinPartitions("key").mapInPandas(by_key, "chunk long, phrase long, cut long")
-    told = shared.union(marks.select("chunk", "phrase", "cut", F.lit(PHRASE)))
-    done = chunks.cogroup(told.groupBy("chunk")).applyInPandas(
-        cut_texts, "doc long, has_id boolean, kept binary, n_bytes long, n_removed long, n_spans long")
-    return done.select(F.when(F.col("has_id"), F.col("doc")).alias("doc_id"), "kept", "n_bytes", "n_removed", "n_spans")
+    # What goes back and forth is packed by chunk and bucket: never more rows than triggers or phrases.
+    told = "chunk long, kind int, hashes binary, cuts binary"
+    packed = chunks.applyInPandas(lambda c: triggers(c, buckets), "bucket long, chunk long, low binary, n binary")
+    shared = packed.groupBy("bucket").applyInPandas(lambda b: shared_triggers(b, many), told)
+    phrases = chunks.cogroup(shared.groupBy("chunk")).applyInPandas(
+        lambda c, t: dictionary(c, t, buckets), "bucket long, chunk long, low binary, doc binary, n binary, text binary")
+    marks = phrases.groupBy("bucket").applyInPandas(marked, told)
+    return chunks.cogroup(shared.union(marks).groupBy("chunk")).applyInPandas(
+        lambda c, t: cut_texts(c, t, buckets), "doc long, has_id boolean, kept binary, n_bytes long, n_removed long, n_spans long"
+    ).select(F.when(F.col("has_id"), F.col("doc")).alias("doc_id"), "kept", "n_bytes", "n_removed", "n_spans")

@@ -17,6 +17,7 @@ A null text is empty, a null lang is ``und``.  Only A-Z are lower-cased.  Repeat
 """
 
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.llm.components import stored
-from reviewlake.llm.rolling import BLOCK, Spans, mixed
+from reviewlake.llm.rolling import BLOCK, Spans, by_bucket, key_of, mixed
 from reviewlake.operators.ordering import asc, desc, top_per_group
 
 #: Most words in a phrase, least occurrences, and phrases reported per language.
@@ -33,8 +34,9 @@ LONGEST, LEAST, REPORTED = 3, 10, 2000
 COVERED = 50
 #: Text in the sample, and bits in the map of proposed phrases.
 SAMPLE_BYTES, MAP_BITS = 32 << 20, 1 << 26
-#: Text that a task counts at once.
-PART_BYTES = 6 << 20
+#: Text for which the counts get one more bucket, and text that a task counts at once.
+BUCKET_BYTES = 16 << 20
+PART_BYTES = 4 << 20
 #: For each byte: part of a word, between words, or a mark between pieces.
 IN_WORD, SPACE, MARK = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -90,24 +92,29 @@ def by_language(batch: pd.DataFrame):
             yield lang, Words(lang, texts)
 
 
-def within(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes are in the bitmap ``known``."""
-    place = hashes & np.uint64(len(known) * 8 - 1)
-    return known[(place >> np.uint64(3)).view("int64")] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
+class Proposed(NamedTuple):
+    """Phrases as a bitmap over their keys, for ``buckets`` buckets."""
 
+    bits: np.ndarray
+    buckets: int
 
-def bordering(words: Words, n: int, known: np.ndarray) -> np.ndarray:
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        place = key_of(hashes, self.buckets) & (len(self.bits) * 8 - 1)
+        return self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
+
+
+def bordering(words: Words, n: int, known: Proposed) -> np.ndarray:
     """Which phrases of ``n`` words are proposed or in the border: both phrases of one word less are proposed."""
     if n == 1:
         return words.whole[0]
-    shorter = within(known, words.hashes[n - 2])
+    shorter = known.holds(words.hashes[n - 2])
     return words.whole[n - 1] & shorter[:-1] & shorter[1:] if len(shorter) else words.whole[n - 1]
 
 
-def counts(documents: DataFrame, known=None, before=None) -> DataFrame:
-    """(phrase, n) by hash of all proposed phrases and their border, without those that ``before`` led to.
+def frequent(documents: DataFrame, least: int, buckets: int, known=None, before=None) -> DataFrame:
+    """(phrase), by key, of all proposed phrases and their border with ``least`` occurrences, without those that ``before`` led to.
 
-    ``known`` and ``before`` are broadcast bitmaps; without ``known`` all phrases are counted.
+    ``known`` and ``before`` are broadcast; without ``known`` all phrases are counted.
     """
     def count(batches):
         for batch in batches:
@@ -116,17 +123,24 @@ def counts(documents: DataFrame, known=None, before=None) -> DataFrame:
                     chosen = bordering(words, n, known.value) if known else words.whole[n - 1]
                     if before:
                         chosen = chosen & ~bordering(words, n, before.value)
-                    phrase, times = np.unique(words.hashes[n - 1][chosen], return_counts=True)
-                    yield pd.DataFrame({"phrase": phrase.view("int64"), "n": times})
+                    keys, times = np.unique(key_of(words.hashes[n - 1][chosen], buckets), return_counts=True)
+                    low, times = keys.astype("<u4"), times.astype("<u4")
+                    # Packed by bucket: never more rows than phrases.
+                    yield pd.DataFrame([(b, low[s].tobytes(), times[s].tobytes()) for b, s in by_bucket(keys)], columns=["bucket", "low", "n"])
+
+    def add(rows):
+        low, place = np.unique(np.frombuffer(b"".join(rows["low"]), "<u4"), return_inverse=True)
+        total = np.bincount(place, np.frombuffer(b"".join(rows["n"]), "<u4"))
+        return pd.DataFrame({"phrase": low[total >= least].astype("int64") | int(rows["bucket"].iloc[0]) << 32})
 
-    return documents.mapInPandas(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+    return documents.mapInPandas(count, "bucket long, low binary, n binary").groupBy("bucket").applyInPandas(add, "phrase long")
 
 
 def bitmap(phrases: DataFrame, bits: int) -> np.ndarray:
-    """A bitmap of ``bits`` places with the hashes in ``phrases``; its size doesn't depend on their number."""
+    """A bitmap of ``bits`` places with the keys in ``phrases``; its size doesn't depend on their number."""
     place = F.col("phrase").bitwiseAND(F.lit(bits - 1))
     longs = phrases.groupBy(F.shiftright(place, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast((phrase & 63) as int))")).alias("bits")).toArrow()
+        F.bit_or(F.expr("shiftleft(1L, cast((phrase & 63) as int))")).alias("bits")).toArrow()
     found = np.zeros(bits // 64, np.int64)
     found[longs["at"].to_numpy()] = longs["bits"].to_numpy()
     return found.view(np.uint8)
@@ -136,14 +150,15 @@ def frequent_phrases(documents: DataFrame, least: int, sample_bytes: int, bits:
     """A broadcast bitmap that holds all phrases with ``least`` occurrences, and few others."""
     context = documents.sparkSession.sparkContext
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + size // BUCKET_BYTES
     share = min(1.0, sample_bytes / max(size, 1))
     sample = documents.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
     # Lowered, so that few frequent phrases are missed; a single occurrence says nothing.
-    proposed = bitmap(counts(sample).where(F.col("n") >= max(2, int(least * share / 2))), bits)
+    proposed = bitmap(frequent(sample, max(2, int(least * share / 2)), buckets), bits)
     before = None
     while True:
-        known = context.broadcast(proposed)
-        found = bitmap(counts(documents, known, before).where(F.col("n") >= least), bits)
+        known = context.broadcast(Proposed(proposed, buckets))
+        found = bitmap(frequent(documents, least, buckets, known, before), bits)
         if not (found & ~proposed).any():
             return known
         before, proposed = known, proposed | found
@@ -156,7 +171,7 @@ def counted_by_text(documents: DataFrame, known) -> DataFrame:
             for lang, words in by_language(batch):
                 starts, stops = words.start.tolist(), words.stop.tolist()
                 for n in range(1, LONGEST + 1):
-                    chosen = np.flatnonzero(bordering(words, n, known.value) & within(known.value, words.hashes[n - 1]))
+                    chosen = np.flatnonzero(bordering(words, n, known.value) & known.value.holds(words.hashes[n - 1]))
                     _, first, times = np.unique(words.hashes[n - 1][chosen], return_index=True, return_counts=True)
                     at = chosen[first]
                     phrases = [b" ".join(words.text[starts[j]:stops[j]] for j in range(i, i + n)).decode() for i in at.tolist()]

@@ -30,13 +30,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm.rolling import BLOCK, Spans, mixed
+from reviewlake.llm.rolling import BLOCK, Spans, by_bucket, key_of, mixed
 
 #: Length of a repeat, of the strings that can be triggers, and most strings in a phrase, all in bytes.
 SPAN, TRIGGER = 50, 20
 WIDEST = SPAN - TRIGGER + 1
 #: Text of the documents that are parsed together, in bytes.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 6 << 20
 #: Triggers in more documents than this have their phrases cut into single strings.
 MANY = 1000
 #: Phrases whose suffixes are sorted together, about.
@@ -69,15 +69,6 @@ def least_ahead(h: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(h[:-rest], h[rest:]) if rest else h
 
 
-def key_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """A hash's bucket, then 32 more of its bits.
-
-    A bucket has about as many triggers at any size of the input, so few
-    triggers share a key; those that do only cost a comparison.
-    """
-    return (hashes % np.uint64(buckets) << np.uint64(32) | hashes >> np.uint64(32)).view("int64")
-
-
 def phrase_hashes(spans: Spans, at: np.ndarray, n: np.ndarray) -> np.ndarray:
     return mixed(spans.hashed(at, at + n + SPAN - 1) + n.astype(np.uint64))
 
@@ -114,13 +105,6 @@ def parse(texts, buckets: int, common=()) -> pd.DataFrame:
     return pd.concat(found, ignore_index=True)
 
 
-def by_bucket(keys: np.ndarray):
-    """(bucket, slice) for each bucket in sorted ``keys``."""
-    bucket = keys >> 32
-    edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-    return [(int(bucket[a]), slice(a, b)) for a, b in zip(edges[:-1], edges[1:])] if len(keys) else []
-
-
 def triggers(chunk: pd.DataFrame, buckets: int) -> pd.DataFrame:
     """A chunk's triggers packed by bucket, each with the number of documents that have it."""
     parsed = parse(chunk["text"], buckets)
@@ -240,8 +224,9 @@ def cut_texts(chunk: pd.DataFrame, told: pd.DataFrame, buckets: int) -> pd.DataF
     doc = pd.Series(docs[parsed["row"]], parsed.index)
     cut = parsed["phrase"].map(known).fillna(0).astype("int64")
     cut = cut.where(doc.groupby(parsed["phrase"]).transform("min") == doc, np.left_shift(1, parsed["n"]) - 1)
-    nth, bit = np.nonzero((cut.to_numpy()[:, None] >> np.arange(WIDEST)) & 1)
-    row, start = parsed["row"].to_numpy()[nth], parsed["start"].to_numpy()[nth] + bit
+    some = cut.to_numpy() != 0
+    nth, bit = np.nonzero(np.unpackbits(cut.to_numpy()[some].astype("<u4")[:, None].view("u1"), axis=1, bitorder="little"))
+    row, start = parsed["row"].to_numpy()[some][nth], parsed["start"].to_numpy()[some][nth] + bit
     leads = np.append(True, (row[1:] != row[:-1]) | (start[1:] > start[:-1] + SPAN))[:len(row)]
     spans = [[] for _ in texts]
     for r, begin, end in zip(row[leads].tolist(), start[leads].tolist(), (start[np.append(leads[1:], True)[:len(row)]] + SPAN).tolist()):

@@ -38,3 +38,18 @@ class Spans:
     def windows(self, width: int) -> np.ndarray:
         """Hashes of all spans of ``width`` bytes, by start."""
         return mixed((self.total[width:] - self.total[:-width]) * self.inverse[:len(self.total) - width])
+
+
+def key_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """A hash's bucket, then 32 more of its bits.
+
+    With buckets in proportion to the input, few hashes share a key at any size.
+    """
+    return (hashes % np.uint64(buckets) << np.uint64(32) | hashes >> np.uint64(32)).view("int64")
+
+
+def by_bucket(keys: np.ndarray):
+    """(bucket, slice) for each bucket in sorted ``keys``."""
+    bucket = keys >> 32
+    edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+    return [(int(bucket[a]), slice(a, b)) for a, b in zip(edges[:-1], edges[1:])] if len(keys) else []

@@ -10,7 +10,7 @@ reporting user would.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.operators import analytics, changes, decisions, graph, mining, quality, rating_model, recommend, reports, sketches, unnest
+from reviewlake.operators import analytics, changes, decisions, graph, mining, quality, rating_model, recommend, reports, shared_reviewers, sketches, unnest
 from reviewlake.operators.warehouse import Warehouse, check_not_empty
 from reviewlake import workspace
 from reviewlake.plans import build, catalogue_changes, refresh
@@ -479,6 +479,16 @@ def streamed_reviews_with_product_version(spark, data_dir):
     return changes.with_version_in_force(refresh.first_deliveries(raw.review_stream(spark, data_dir)), history)
 
 
+def co_reviewed_product_pairs(spark, data_dir):
+    """Pairs of products with at least three reviewers in common."""
+    return shared_reviewers.co_reviewed_pairs(warehouse(spark, data_dir).fact)
+
+
+def similar_products_by_reviewers(spark, data_dir):
+    """For every reviewed product, the ten whose reviewers overlap most with its own."""
+    return shared_reviewers.most_similar_products(warehouse(spark, data_dir).fact)
+
+
 # Streaming ------------------------------------------------------------------------
 
 
@@ -494,7 +504,7 @@ def stream_reviews_into_fact(spark, data_dir):
     reviews_stream.start_fact_ingest(
         _review_events(spark, data_dir), asins, f"{root}/fact", f"{root}/rejected", f"{root}/checkpoint"
     ).awaitTermination()
-    fact = spark.read.parquet(f"{root}/fact")
+    fact = reviews_stream.written(spark, f"{root}/fact", reviews_stream.STREAMED_FACT)
     return fact.select("event_id", "user", "asin", "rating", "review_date", "review_year", "review_month", "review_day")
 
 
@@ -518,7 +528,8 @@ def streaming_review_counts_hourly(spark, data_dir):
     """Reviews per hour of review time, counted from the review stream."""
     root = workspace.fresh_folder(spark, "streaming_review_counts_hourly")
     reviews_stream.start_hourly_counts(_review_events(spark, data_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
-    return reviews_stream.latest(spark, f"{root}/out", "window_start")
+    reviews_stream.close_hours(spark, f"{root}/out", f"{root}/checkpoint")
+    return reviews_stream.written(spark, f"{root}/out", reviews_stream.HOURS).drop("batch")
 
 
 def streaming_trending_products(spark, data_dir):

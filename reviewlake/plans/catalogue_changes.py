@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewlake import workspace
 from reviewlake.operators import changes as CH
-from reviewlake.sources import catalogue
+from reviewlake.sources import catalogue, storage
 
 PRODUCTS = "catalogue_products"
 REJECTED_CHANGES = "rejected_catalogue_changes"
@@ -16,33 +16,27 @@ def upsert_catalogue_changes(catalog_lines: DataFrame, catalog_changes: DataFram
     """Merge changes into the product table stored under ``root``.
 
     The first run seeds the table from the snapshot.  Each run merges the
-    changes, cuts lineage, and overwrites the table in place; changes that
-    cannot be used are written aside with a reason.  Returns the visible
-    products.
+    changes into the table's current version and replaces it by the result as a whole: a run that
+    is stopped at any point changes nothing.  Changes that cannot be used are
+    written aside with a reason.  Returns the visible products.
     """
     spark = catalog_lines.sparkSession
     path = f"{root}/{PRODUCTS}"
-    if workspace.table_exists(spark, path):
-        current = spark.read.parquet(path)
-    else:
+    current = storage.current_table(spark, path)
+    if current is None:
         current = CH.initial_table(catalogue.parse_catalogue_lines(catalog_lines))
     classified = workspace.materialize(CH.classify_changes(catalog_changes))
-    classified.where(F.col("reason").isNotNull()).select(
-        "change_id", "asin", "changed_at", "op", F.col("rejected_value").alias("value"), "reason"
-    ).write.mode("overwrite").parquet(f"{root}/{REJECTED_CHANGES}")
-    merged = workspace.materialize(CH.merge_changes(current, classified))
-    merged.write.mode("overwrite").parquet(path)
-    return CH.present_products(spark.read.parquet(path))
+    rejected = classified.where(F.col("reason").isNotNull()).select(
+        "change_id", "asin", "changed_at", "op", F.col("rejected_value").alias("value"), "reason")
+    storage.replace_table(rejected, f"{root}/{REJECTED_CHANGES}")
+    return CH.present_products(storage.replace_table(CH.merge_changes(current, classified), path))
 
 
 def write_product_history(catalog_lines: DataFrame, catalog_changes: DataFrame, root: str) -> DataFrame:
     """Write the version history under ``root``; rerunning with more changes
     rewrites it from all changes, so old versions are never duplicated and
     the versions they close get their end time."""
-    spark = catalog_lines.sparkSession
-    path = f"{root}/{HISTORY}"
     history = CH.product_history(
         catalogue.parse_catalogue_lines(catalog_lines), CH.classify_changes(catalog_changes)
     )
-    workspace.materialize(history).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return storage.replace_table(history, f"{root}/{HISTORY}")

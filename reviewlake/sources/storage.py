@@ -1,12 +1,15 @@
 """Parquet storage of staging and warehouse tables.
 
-Every write is a full overwrite.  Before a partitioned write, one small
+Every write is a full overwrite; tables that are changed while others read them have versions
+(``replace_table``).  Before a partitioned write, one small
 aggregate counts the rows of each partition value; each value is then split
 into ``ceil(rows / rows_per_file)`` hash buckets.  Small values get one file
 each and are written by many tasks in parallel, while a value holding a
 third of the table is spread over many tasks and files.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +23,8 @@ def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+#: The log of a versioned table.
+VERSIONS = "version long, folder string"
 #: Up to this many partition values are sent to every task; more are joined by shuffling.
 BROADCAST_VALUES = 100_000
 
@@ -29,6 +34,31 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the content of the versioned table at ``path`` and read it back.
+
+    The rows go to a new folder first.  Only then a small log gets a row that
+    points to it, so a stop at any step leaves the table as it was, and readers
+    that have begun keep their version.  ``df`` may read the table itself.
+    """
+    spark = df.sparkSession
+    log = f"{path}/log"
+    last = spark.read.schema(VERSIONS).parquet(log).agg(F.max("version")).first()[0] if workspace.table_exists(spark, log) else None
+    version, folder = (last or 0) + 1, f"rows-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{folder}")
+    spark.createDataFrame([(version, folder)], VERSIONS).coalesce(1).write.mode("append").parquet(log)
+    return current_table(spark, path)
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table that ``replace_table`` wrote, or None if there is none."""
+    log = f"{path}/log"
+    if not workspace.table_exists(spark, log):
+        return None
+    newest = spark.read.schema(VERSIONS).parquet(log).orderBy(F.col("version").desc(), "folder").first()
+    return spark.read.parquet(f"{path}/{newest.folder}") if newest else None
+
+
 def _blank_keeper(name: str) -> str:
     return f"_{name}_if_blank"
 

@@ -16,6 +16,8 @@ Every ``start_*`` function returns a running ``StreamingQuery`` with its own
 checkpoint, so a stopped job resumes where it left off.
 """
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,8 @@ from reviewlake.operators.ordering import asc, desc, top_per_group
 from reviewlake.plans.refresh import first_deliveries
 
 LATENESS_LIMIT_SECONDS = 24 * 3600
+HOURS = "window_start timestamp, window_end timestamp, review_count long, avg_rating double, batch long"
+STREAMED_FACT = "event_id long, user string, asin string, rating long, review_date timestamp_ntz, review_year int, review_month int, review_day int, batch long"
 CLEAN_EVENTS = T.StructType([*schemas.REVIEW_STREAM.fields, T.StructField("review_day", T.StringType()), T.StructField("batch", T.LongType())])
 
 
@@ -77,6 +81,11 @@ def _start(events: DataFrame, checkpoint: str, available_now: bool, handle):
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
+def written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows that a stream has written to ``path``, also if there are none yet."""
+    return spark.read.schema(schema).parquet(path) if workspace.table_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def latest(spark: SparkSession, path: str, key: str) -> DataFrame:
     """The rows that the newest batch wrote for each value of ``key``."""
     rows = spark.read.parquet(path)
@@ -138,17 +147,60 @@ def _touched_windows(new: DataFrame, batch_id: int, folder: str, *window) -> Dat
     return every.where(on_time).join(touched, F.col("w.start") == F.col("_start"), "left_semi")
 
 
+def hours_between(spark: SparkSession, folder: str, before: int, start, stop) -> DataFrame:
+    """Counts of the hours that close from ``start`` on and before ``stop``, in microseconds; None leaves an end open.
+
+    Reads only the review days on which these hours lie.
+    """
+    days = None
+    if start is not None and stop is not None:
+        day = lambda micros: datetime.fromtimestamp(micros // 1_000_000, timezone.utc).date()
+        first = day(start - (LATENESS_LIMIT_SECONDS + 3600) * 1_000_000)
+        days = [(first + timedelta(days=d)).isoformat() for d in range((day(stop) - first).days + 1)]
+    closes = F.unix_micros("w.end") + F.lit(LATENESS_LIMIT_SECONDS * 1_000_000)
+    rows = clean_events(spark, folder, before, days).withColumn("w", F.window("review_ts", "1 hour")).where(F.unix_micros("arrival_ts") <= closes)
+    if start is not None:
+        rows = rows.where(closes >= start)
+    if stop is not None:
+        rows = rows.where(closes < stop)
+    counted = rows.groupBy("w").agg(F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("avg_rating"))
+    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "review_count", "avg_rating")
+
+
+def arrived_until(spark: SparkSession, clock: str, before: int):
+    """The latest arrival, in microseconds, in the batches up to but without ``before``; None if there is none."""
+    if not workspace.table_exists(spark, clock):
+        return None
+    return spark.read.schema("arrived long, batch long").parquet(clock).where(F.col("batch") < before).agg(F.max("arrived")).first()[0]
+
+
 def start_hourly_counts(events: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
-    """Hourly review counts and mean rating by review time; an hour is final a day after it ends."""
+    """Hourly review counts and mean rating by review time, each hour written once, after it has closed.
+
+    Events come in order of arrival.  An hour closes a day after it ends: as soon as an
+    event arrives later than that, no event that still counts can follow.  A batch
+    writes the hours that closed since the batch before.  ``close_hours``
+    writes the rest when the stream has ended for good.
+    """
     def handle(new, batch_id, folder):
-        hourly = _touched_windows(new, batch_id, folder, "1 hour").groupBy("w").agg(
-            F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("avg_rating"))
-        out = hourly.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "review_count", "avg_rating")
-        out.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        spark, clock = new.sparkSession, f"{checkpoint}-clock"
+        before = arrived_until(spark, clock, batch_id)
+        new.agg(F.max(F.unix_micros("arrival_ts")).alias("arrived")).write.mode("overwrite").parquet(f"{clock}/batch={batch_id}")
+        now = arrived_until(spark, clock, batch_id + 1)
+        hours = hours_between(spark, folder, batch_id + 1, before, now) if now else spark.createDataFrame([], HOURS).drop("batch")
+        hours.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
     return _start(events, checkpoint, available_now, handle)
 
 
+def close_hours(spark: SparkSession, out_path: str, checkpoint: str) -> None:
+    """Write the hours that are still open at the end of the stream that ``start_hourly_counts`` has read."""
+    after_all = (1 << 63) - 1
+    now = arrived_until(spark, f"{checkpoint}-clock", after_all)
+    if now is not None:
+        hours_between(spark, f"{checkpoint}-events", after_all, now, None).write.mode("overwrite").parquet(f"{out_path}/batch={after_all}")
+
+
 def start_trending(events: DataFrame, out_path: str, checkpoint: str, top: int = 5, available_now: bool = True):
     """Top products per sliding 24-hour window (hourly slide); a window is final a day after it ends."""
     def handle(new, batch_id, folder):

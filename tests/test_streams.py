@@ -61,7 +61,6 @@ def test_redelivered_and_late_events_count_once(spark):
             reviews.start_fact_ingest(read(), asins, f"{root}/fact", f"{root}/rejected", f"{root}/a").awaitTermination()
             reviews.start_running_product_stats(read(), f"{root}/stats", f"{root}/b").awaitTermination()
             reviews.start_user_sessions(read(), f"{root}/sessions", f"{root}/c").awaitTermination()
-            reviews.start_hourly_counts(read(), f"{root}/hours", f"{root}/d").awaitTermination()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     assert sorted(r.event_id for r in spark.read.parquet(f"{root}/fact").collect()) == [1, 2, 3]
@@ -70,4 +69,34 @@ def test_redelivered_and_late_events_count_once(spark):
     assert {r.asin: (r.review_count, r.avg_rating) for r in stats} == {"p": (3, 3.0), "q": (1, 5.0)}
     sessions = reviews.latest(spark, f"{root}/sessions", "user_id").collect()
     assert sorted((r.user_id, r.event_count) for r in sessions) == [("u", 1), ("u", 1), ("v", 1)]
-    assert [r.review_count for r in reviews.latest(spark, f"{root}/hours", "window_start").collect()] == [3]
+
+
+def test_each_hour_is_written_once_after_it_closed(spark, data_root_small):
+    events = raw.review_stream(spark, data_root_small)
+    micros = F.unix_micros("arrival_ts")
+    cuts = [0, *events.select(F.percentile_approx(micros, [0.2, 0.5, 0.8], 100000)).first()[0], 1 << 62]
+    root = workspace.fresh_folder(spark, "hours-test")
+    read = lambda: reviews.read_review_stream(spark, f"{root}/input", recursive=True)
+    for i, (after, upto) in enumerate(zip(cuts, cuts[1:])):
+        part = events.where((micros > after) & (micros <= upto))
+        part.coalesce(1).write.parquet(f"{root}/input/part-{i}")
+        reviews.start_hourly_counts(read(), f"{root}/out", f"{root}/chk").awaitTermination()
+        hours = spark.read.schema(reviews.HOURS).parquet(f"{root}/out")
+        latest = part.agg(F.max("arrival_ts")).first()[0]
+        assert hours.where(F.col("window_end") + F.expr("interval 24 hours") >= F.lit(latest)).isEmpty()
+    assert hours.select("batch").distinct().count() > 1
+    reviews.close_hours(spark, f"{root}/out", f"{root}/chk")
+    found = sorted(tuple(r) for r in spark.read.schema(reviews.HOURS).parquet(f"{root}/out").drop("batch").collect())
+    first = events.groupBy("event_id").agg(F.min_by(F.struct("review_ts", "arrival_ts", "rating"), "arrival_ts").alias("e")).select("e.*")
+    expected = first.withColumn("w", F.window("review_ts", "1 hour")).where(
+        F.col("arrival_ts") <= F.col("w.end") + F.expr("interval 24 hours")).groupBy("w").agg(F.count("*"), F.avg("rating")).select("w.start", "w.end", "count(1)", "avg(rating)")
+    assert [r[:3] for r in found] == [tuple(r)[:3] for r in sorted(expected.collect())]
+
+
+def test_stream_without_accepted_events(spark, tmp_path):
+    from reviewlake import jobs
+
+    events = spark.createDataFrame([], schemas.REVIEW_STREAM)
+    events.write.parquet(str(tmp_path / "review_stream.parquet"))
+    spark.createDataFrame([], "line_id long, value string").write.parquet(str(tmp_path / "catalog_lines.parquet"))
+    assert jobs.stream_reviews_into_fact(spark, str(tmp_path)).count() == 0

@@ -42,14 +42,18 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     that have begun keep their version.  ``df`` may read the table itself.
     """
     spark = df.sparkSession
-    log = f"{path}/log"
-    last = spark.read.schema(VERSIONS).parquet(log).agg(F.max("version")).first()[0] if workspace.table_exists(spark, log) else None
-    version, folder = (last or 0) + 1, f"rows-{uuid.uuid4().hex}"
+    version, folder = table_version(spark, path) + 1, f"rows-{uuid.uuid4().hex}"
     df.write.parquet(f"{path}/{folder}")
-    spark.createDataFrame([(version, folder)], VERSIONS).coalesce(1).write.mode("append").parquet(log)
+    spark.createDataFrame([(version, folder)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}/log")
     return current_table(spark, path)
 
 
+def table_version(spark: SparkSession, path: str) -> int:
+    """How many times ``replace_table`` has replaced the table at ``path``."""
+    log = f"{path}/log"
+    return spark.read.schema(VERSIONS).parquet(log).agg(F.max("version")).first()[0] if workspace.table_exists(spark, log) else 0
+
+
 def current_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of a table that ``replace_table`` wrote, or None if there is none."""
     log = f"{path}/log"

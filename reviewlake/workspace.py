@@ -40,10 +40,13 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 def code_version() -> str:
-    """Digest of this package's source, so outputs of older code are not reused."""
+    """Digest of the warehouse's source, so outputs of older code are not reused.
+
+    The optional text operators write no outputs that are reused.
+    """
     digest = hashlib.sha256()
     package = pathlib.Path(__file__).resolve().parent
-    for path in sorted(package.rglob("*.py")):
+    for path in sorted(p for p in package.rglob("*.py") if p.relative_to(package).parts[0] != "llm"):
         digest.update(path.relative_to(package).as_posix().encode())
         digest.update(path.read_bytes())
     return digest.hexdigest()

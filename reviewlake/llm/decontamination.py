@@ -9,7 +9,8 @@ both forms are hashed and joined.
 A document holds an item if it has at least ``share`` of the item's windows and
 one place there tells it consistently: equal slot values in the item are equal in the
 document.  Each window aligns its own slots, so inserted words do no harm.  If nearly
-all windows hold the item's own values, one that strays does not matter.
+all windows hold the item's own values, one that strays does not matter.  Windows of
+placeholders alone count only with the item's own values.
 
 Null and blank texts match nothing.  An item of fewer than five words is one
 window of its own length; if it has only placeholders, its own words count instead.
@@ -161,7 +162,9 @@ def leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.8) -> Dat
         template_words(F.col("item_text")).alias("template"), raw_words(F.col("item_text")).alias("item"), raw_words(F.col("text")).alias("doc"), "windows")
     told = workspace.materialize(places.join(items, "item").join(texts, "doc").select(*key, F.inline(let(both, slots))))
     place = [*key, "place"]
-    own = told.groupBy(*place).agg(F.count_if(F.forall("slots", lambda x: x.item_value == x.doc_value)).alias("n_own"))
+    same = F.forall("slots", lambda x: x.item_value == x.doc_value)
+    # A window of nothing but placeholders is in every table of numbers; it only tells the item if the values agree.
+    own = told.groupBy(*place).agg(F.count_if(same).alias("n_own"), F.count_if(same | (F.size("slots") < WIDTH)).alias("n_telling"))
     # A slot that two windows align differently may hold either value.
     values = (
         told.select(*place, F.inline("slots")).groupBy(*place, "item_value", "slot").agg(F.collect_set("doc_value").alias("may"))
@@ -169,7 +172,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.8) -> Dat
         .withColumn("may", F.aggregate("may", F.col("may")[0], F.array_intersect)))
     slots_of = values.groupBy(*place).agg(
         F.sum("n").alias("n_slots"), F.bool_and(F.size("may") > 0).alias("consistent"), F.bool_and(F.array_contains("may", F.col("item_value"))).alias("same_slots"))
-    judged = own.join(slots_of, place, "left").join(enough, key).where(
+    judged = own.join(slots_of, place, "left").join(enough, key).where(F.col("n_telling") >= share * F.col("n_windows")).where(
         F.coalesce("consistent", F.lit(True)) | (F.col("n_own") >= VERBATIM * F.col("n_windows")))
     best = judged.groupBy(*key, "coverage").agg(
         F.max(F.struct(F.coalesce("same_slots", F.lit(True)).alias("same_slots"), F.coalesce("n_slots", F.lit(0)).cast("int").alias("n_slots"))).alias("best"))

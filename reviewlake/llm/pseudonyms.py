@@ -1,6 +1,6 @@
 """Replace private values by pseudonyms of the same format.
 
-E-mail addresses, phone, card and account numbers, IP addresses, dates and access
+E-mail addresses, phone, card, account and social security numbers, IP addresses, dates and access
 keys are found, validated (check digits, calendar, octets) and put through a
 keyed permutation of all values of their format.  So a card number stays a valid
 card number, a date a date, equal values stay equal in every document, and
@@ -9,12 +9,18 @@ different ones differ.  Whoever has the key can reverse it; nobody else can.
 The permutation is a Feistel network over the least even number of bits that
 holds the format's values, walked until it lands inside the format.
 
-A null text stays null.  What fails validation is left alone.
+Spaces and marks inside numbers, and the order of a date, don't matter: a number is the same however it is written.
+The exception are dates with a day above 12 in front, which are linked only among themselves.
+IPv6 addresses come back in their shortest form.
+
+A null text stays null.  What fails validation is left alone.  So is a plain word after
+``secret:`` and the like: a secret is in quotes, follows ``=`` or has a digit.
 """
 
 import calendar
 import datetime
 import hashlib
+import ipaddress
 import re
 from functools import lru_cache
 
@@ -27,14 +33,20 @@ FIRST_DAY, DAYS = datetime.date(1900, 1, 1).toordinal(), 73049  # to 2099-12-31
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 EMAIL = r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])"
 IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
-DATE = r"(?<![\w/-])\d{4}-\d\d-\d\d(?![\w/-])"
+DATE = r"(?<![\w/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\w/-])"
+IP6 = r"(?<![\w:.])(?=[0-9A-Fa-f]{0,4}:[0-9A-Fa-f:]{0,34}:)[0-9A-Fa-f:]{6,39}(?![\w:])"
+#: Country codes: one digit, two digits, and three for all others.
+COUNTRY = re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 ACCESS_KEY = r"(?<!\w)A[KS]IA[A-Z0-9]{16}(?!\w)"
 HEX = r"(?<!\w)(?=[0-9A-Fa-f]{0,39}[0-9])(?=[0-9]{0,39}[A-Fa-f])[0-9A-Fa-f]{40}(?!\w)"
 #: A secret follows its key word.  Values with a format of their own keep it there too, so they stay equal everywhere.
 VALUES = re.compile(
     rf"(?P<email>{EMAIL})|(?P<ip>{IP})|(?P<date>{DATE})"
     r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w))"
-    r"|(?P<card>(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-]))"
+    r"|(?P<card>(?<![\w-])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|3[47]\d\d[ -]\d{6}[ -]\d{5})(?![\w-]))"
+    r"|(?P<local>(?<![\w-])(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?![\w-]))"
+    r"|(?P<social>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))"
+    rf"|(?P<ip6>{IP6})"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
     rf"|(?P<key>{ACCESS_KEY})"
     r"|(?P<lead>[PSTpst](?i:(?<=p)assword|(?<=s)ecret|(?<=t)oken)[\"']?[ \t]{0,8}(?::?=>?|:)[ \t]{0,8}[\"']?)"
@@ -102,20 +114,49 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str:
             return value
         number = permute(int.from_bytes(bytes(octets), "big"), 1 << 32, key, kind, back)
         return ".".join(map(str, number.to_bytes(4, "big")))
+    if kind == "ip6":
+        try:
+            number = int(ipaddress.IPv6Address(value))
+        except ValueError:  # a time, for example
+            return value
+        return str(ipaddress.IPv6Address(permute(number, 1 << 128, key, kind, back)))
     if kind == "date":
-        year, month, day = map(int, value.split("-"))
+        parts = list(map(int, re.split("[-/]", value)))
+        day_first = "/" in value and parts[0] > 12
+        year, month, day = parts if "-" in value else (parts[2], parts[day_first], parts[not day_first])
         if not (1900 <= year < 2100 and 1 <= month <= 12 and 1 <= day <= calendar.monthrange(year, month)[1]):
             return value
-        at = datetime.date(year, month, day).toordinal() - FIRST_DAY
-        return datetime.date.fromordinal(FIRST_DAY + permute(at, DAYS, key, kind, back)).isoformat()
+        at = datetime.date(year, month, day)
+        while True:  # a date that shows its order goes to another one that does
+            at = datetime.date.fromordinal(FIRST_DAY + permute(at.toordinal() - FIRST_DAY, DAYS, key, kind, back))
+            if not day_first or at.day > 12:
+                return at.isoformat() if "-" in value else at.strftime("%d/%m/%Y" if day_first else "%m/%d/%Y")
     if kind == "phone":
-        country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
-        return country + _characters(value[len(country):], key, kind, back)
+        country = COUNTRY.match(re.sub(r"[ .()-]", "", value))[0]
+        return _filled("+" + value[1:], country[1:] + _characters(re.sub(r"\D", "", value)[len(country) - 1:], key, kind, back))
+    if kind == "local":
+        return _filled(value, _characters(re.sub(r"\D", "", value), key, kind, back))
+    if kind == "social":
+        area, group, serial = map(int, value.split("-"))
+        if area in (0, 666) or area > 899 or not group or not serial:
+            return value
+        # Areas 1 to 899 without 666, groups 1 to 99, serials 1 to 9999.
+        number = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+        number, serial = divmod(permute(number, 898 * 99 * 9999, key, kind, back), 9999)
+        area, group = divmod(number, 99)
+        return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
     if kind == "card":
         digits = re.sub(r"\D", "", value)
         if luhn(digits[:-1]) != int(digits[-1]):
             return value
-        body = _characters(digits[:-1], key, kind, back)
+        # Cards written as 4, 6 and 5 digits are known by their first two, which they keep; others never get them.
+        grouped, body = lambda d: len(d) == 14 and d[:2] in ("34", "37"), digits[:-1]
+        if grouped(body):
+            body = body[:2] + _characters(body[2:], key, kind, back)
+        else:
+            body = _characters(body, key, kind, back)
+            while grouped(body):
+                body = _characters(body, key, kind, back)
         return _filled(value, body + str(luhn(body)))
     if kind == "iban":
         plain = value.replace(" ", "")
@@ -137,6 +178,8 @@ def pseudonymise(text: Column, key: bytes, back: bool = False) -> Column:
     """``text`` with its private values replaced; ``back`` restores them."""
     def replaced(match: re.Match) -> str:
         lead = match["lead"] or ""
+        if match["secret"] and lead[-1] not in "\"'" and "=" not in lead and not any(map(str.isdigit, match["secret"])):
+            return match[0]
         return lead + pseudonym(match.lastgroup, match[0][len(lead):], key, back)
 
     @F.pandas_udf("string")

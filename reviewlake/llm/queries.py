@@ -16,8 +16,8 @@ from reviewlake.llm import (
 GOOD = 0.3
 #: Tokenizer file in the folder that TOKENIZER_DIR names, and the id behind each document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
-#: Read from the session; the default only suits trials.
-KEY_SETTING, TRIAL_KEY = "spark.reviewlake.pseudonym.key", "trial"
+#: The session's secret for pseudonyms.
+KEY_SETTING = "spark.reviewlake.pseudonym.key"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,10 +44,12 @@ def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.dedup_lines(table(spark, folder, "documents"))
 
 
-def pseudonymise(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with private values replaced by linked pseudonyms."""
-    key = spark.conf.get(KEY_SETTING, TRIAL_KEY).encode()
-    return table(spark, folder, "documents").withColumn("text", pseudonyms.pseudonymise(F.col("text"), key))
+def pseudonymise(spark: SparkSession, folder: str, key: str = None) -> DataFrame:
+    """All documents with private values replaced by linked pseudonyms; whoever knows the key can reverse them."""
+    key = key or spark.conf.get(KEY_SETTING, None)
+    if not key:
+        raise ValueError(f"set {KEY_SETTING} to a secret of your own")
+    return table(spark, folder, "documents").withColumn("text", pseudonyms.pseudonymise(F.col("text"), key.encode()))
 
 
 def held_out() -> F.Column:

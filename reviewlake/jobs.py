@@ -521,7 +521,7 @@ def streaming_running_product_stats(spark, data_dir):
     reviews_stream.start_running_product_stats(
         _review_events(spark, data_dir), f"{root}/stats", f"{root}/checkpoint"
     ).awaitTermination()
-    return reviews_stream.running_stats_view(reviews_stream.latest(spark, f"{root}/stats", "asin"))
+    return reviews_stream.running_product_stats(spark, f"{root}/stats")
 
 
 def streaming_review_counts_hourly(spark, data_dir):
@@ -543,7 +543,7 @@ def streaming_user_sessions(spark, data_dir):
     """Each reviewer's sessions in the review stream."""
     root = workspace.fresh_folder(spark, "streaming_user_sessions")
     reviews_stream.start_user_sessions(_review_events(spark, data_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
-    return reviews_stream.latest(spark, f"{root}/out", "user_id")
+    return reviews_stream.user_sessions(spark, f"{root}/out")
 
 
 def review_volume_by_source(spark, data_dir):

@@ -8,9 +8,10 @@ event table, in a folder named after the batch.  A retried batch overwrites its
 own folder, so a stop at any point neither loses nor repeats an event, and no
 event is too late to be seen.
 
-Windows and sessions are computed again from the clean table where a batch
-touches them.  Results are written per batch too; ``latest`` reads the newest
-result of each window, user or product.
+Windows are computed again from the clean table where a batch touches them.
+Results are written per batch too; ``latest`` reads the newest result of each
+window.  Sessions and running statistics are merged into stored ones per user or
+product (``keyed_state``), without reading past events.
 
 Every ``start_*`` function returns a running ``StreamingQuery`` with its own
 checkpoint, so a stopped job resumes where it left off.
@@ -26,10 +27,15 @@ from reviewlake import schemas, workspace
 from reviewlake.functions import columns as C
 from reviewlake.operators.ordering import asc, desc, top_per_group
 from reviewlake.plans.refresh import first_deliveries
+from reviewlake.streaming import keyed_state
 
 LATENESS_LIMIT_SECONDS = 24 * 3600
 HOURS = "window_start timestamp, window_end timestamp, review_count long, avg_rating double, batch long"
 STREAMED_FACT = "event_id long, user string, asin string, rating long, review_date timestamp_ntz, review_year int, review_month int, review_day int, batch long"
+SESSIONS = (T.StructType().add("user_id", "string").add("session_start", "timestamp").add("session_last", "timestamp")
+            .add("event_count", "long").add("products", T.ArrayType(T.StringType())))
+PRODUCT_STATS = (T.StructType().add("asin", "string").add("review_count", "long").add("rating_sum", "double").add("min_rating", "double")
+                 .add("max_rating", "double").add("first_review_ts", "timestamp").add("last_review_ts", "timestamp"))
 CLEAN_EVENTS = T.StructType([*schemas.REVIEW_STREAM.fields, T.StructField("review_day", T.StringType()), T.StructField("batch", T.LongType())])
 
 
@@ -212,56 +218,67 @@ def start_trending(events: DataFrame, out_path: str, checkpoint: str, top: int =
     return _start(events, checkpoint, available_now, handle)
 
 
+def merge_sessions(parts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join the sessions of each user that lie at most ``gap_seconds`` apart or overlap."""
+    order = Window.partitionBy("user_id").orderBy("session_start", "session_last")
+    reached = F.max(F.unix_micros("session_last")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.unix_micros("session_start") - reached > gap_seconds * 1_000_000, F.lit(True))
+    numbered = parts.withColumn("_opens", opens.cast("int")).withColumn(
+        "_session", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("user_id", "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_last").alias("session_last"),
+        F.sum("event_count").alias("event_count"), F.array_distinct(F.flatten(F.collect_list("products"))).alias("products"),
+    ).drop("_session")
+
+
 def start_user_sessions(events: DataFrame, out_path: str, checkpoint: str, gap_seconds: int = 1800, available_now: bool = True):
     """Reviewer sessions: events more than ``gap_seconds`` apart start a new
-    session (exactly the gap continues it).  A late event may join two sessions,
-    so all sessions of the users in a batch are computed again."""
+    session (exactly the gap continues it).  A late event may extend a session or
+    join two, so the new sessions of a batch are merged with the stored ones of its users."""
     def handle(new, batch_id, folder):
-        users = new.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-        rows = clean_events(new.sparkSession, folder, batch_id + 1).join(users, "user_id", "left_semi")
         # Session windows end gap after the last event, exclusive; one extra
         # microsecond makes an event exactly ``gap_seconds`` later continue it.
         session = F.session_window("review_ts", f"{gap_seconds} seconds 1 microsecond")
-        sessions = rows.groupBy("user_id", session.alias("s")).agg(
+        sessions = new.where(F.col("user_id").isNotNull()).groupBy("user_id", session.alias("s")).agg(
             F.min("review_ts").alias("session_start"), F.max("review_ts").alias("session_last"),
-            F.count(F.lit(1)).alias("event_count"), F.count_distinct("asin").alias("distinct_products"))
-        sessions.drop("s").write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+            F.count(F.lit(1)).alias("event_count"), F.collect_set("asin").alias("products")).drop("s")
+        keyed_state.update(sessions, lambda parts: merge_sessions(parts, gap_seconds), out_path, "user_id", batch_id)
 
     return _start(events, checkpoint, available_now, handle)
 
 
-def start_running_product_stats(events: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
-    """Keep per-product statistics up to date as events arrive.
+def user_sessions(spark: SparkSession, out_path: str) -> DataFrame:
+    """The sessions that ``start_user_sessions`` has found so far."""
+    return keyed_state.current(spark, out_path, SESSIONS, "user_id").select(
+        "user_id", "session_start", "session_last", "event_count", F.size("products").cast("bigint").alias("distinct_products"))
 
-    Each micro-batch adds a row for every product in it: the product's
-    statistics so far merged with those of the new events.
-    """
+
+def merge_stats(parts: DataFrame) -> DataFrame:
+    """Add up the statistics of each product."""
+    return parts.groupBy("asin").agg(
+        F.sum("review_count").alias("review_count"), F.sum("rating_sum").alias("rating_sum"),
+        F.min("min_rating").alias("min_rating"), F.max("max_rating").alias("max_rating"),
+        F.min("first_review_ts").alias("first_review_ts"), F.max("last_review_ts").alias("last_review_ts"))
+
+
+def start_running_product_stats(events: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
+    """Keep per-product statistics up to date as events arrive: those of a
+    batch are merged with the stored ones of its products."""
     def handle(new, batch_id, folder):
-        spark = new.sparkSession
-        delta = new.where(F.col("asin").isNotNull() & F.col("rating").isNotNull()).groupBy("asin").agg(
-            F.count(F.lit(1)).alias("review_count"), F.sum("rating").alias("_sum"),
-            F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"),
-            F.min("review_ts").alias("first_review_ts"), F.max("review_ts").alias("last_review_ts"),
-        )
-        if workspace.table_exists(spark, table_path):
-            before = spark.read.parquet(table_path).where(F.col("batch") < batch_id).join(delta.select("asin"), "asin", "left_semi")
-            newest = before.withColumn("_newest", F.max("batch").over(Window.partitionBy("asin"))).where("batch = _newest")
-            delta = newest.select(*delta.columns).unionByName(delta).groupBy("asin").agg(
-                F.sum("review_count").alias("review_count"), F.sum("_sum").alias("_sum"),
-                F.min("min_rating").alias("min_rating"), F.max("max_rating").alias("max_rating"),
-                F.min("first_review_ts").alias("first_review_ts"), F.max("last_review_ts").alias("last_review_ts"),
-            )
-        delta.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        single = new.where(F.col("asin").isNotNull() & F.col("rating").isNotNull()).select(
+            "asin", F.lit(1).cast("bigint").alias("review_count"), F.col("rating").alias("rating_sum"),
+            F.col("rating").alias("min_rating"), F.col("rating").alias("max_rating"),
+            F.col("review_ts").alias("first_review_ts"), F.col("review_ts").alias("last_review_ts"))
+        keyed_state.update(merge_stats(single), merge_stats, table_path, "asin", batch_id)
 
     return _start(events, checkpoint, available_now, handle)
 
 
-def running_stats_view(table: DataFrame) -> DataFrame:
-    """Public columns of the running statistics table."""
-    return table.select(
-        "asin", F.col("review_count").cast("bigint"), (F.col("_sum") / F.col("review_count")).alias("avg_rating"),
-        "min_rating", "max_rating", "first_review_ts", "last_review_ts",
-    )
+def running_product_stats(spark: SparkSession, table_path: str) -> DataFrame:
+    """The statistics that ``start_running_product_stats`` has stored so far."""
+    return keyed_state.current(spark, table_path, PRODUCT_STATS, "asin").select(
+        "asin", "review_count", (F.col("rating_sum") / F.col("review_count")).alias("avg_rating"),
+        "min_rating", "max_rating", "first_review_ts", "last_review_ts")
 
 
 # DuckDB statements of the stream results over the whole ``review_stream``

@@ -65,9 +65,9 @@ def test_redelivered_and_late_events_count_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     assert sorted(r.event_id for r in spark.read.parquet(f"{root}/fact").collect()) == [1, 2, 3]
     assert [(r.event_id, r.reason) for r in spark.read.parquet(f"{root}/rejected").collect()] == [(4, "null_user")]
-    stats = reviews.running_stats_view(reviews.latest(spark, f"{root}/stats", "asin")).collect()
+    stats = reviews.running_product_stats(spark, f"{root}/stats").collect()
     assert {r.asin: (r.review_count, r.avg_rating) for r in stats} == {"p": (3, 3.0), "q": (1, 5.0)}
-    sessions = reviews.latest(spark, f"{root}/sessions", "user_id").collect()
+    sessions = reviews.user_sessions(spark, f"{root}/sessions").collect()
     assert sorted((r.user_id, r.event_count) for r in sessions) == [("u", 1), ("u", 1), ("v", 1)]
 
 

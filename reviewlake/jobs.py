@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlake.operators import analytics, changes, decisions, graph, mining, quality, rating_model, recommend, reports, shared_reviewers, sketches, unnest
 from reviewlake.operators.warehouse import Warehouse, check_not_empty
 from reviewlake import workspace
-from reviewlake.plans import build, catalogue_changes, refresh
+from reviewlake.plans import build, catalogue_changes, indexes, refresh
 from reviewlake.sources import catalogue, ratings, raw, storage
 from reviewlake.streaming import reviews as reviews_stream
 
@@ -466,6 +466,17 @@ def refresh_whole_warehouse(spark, data_dir):
         raw.catalog_changes(spark, data_dir), workspace.fresh_folder(spark, "refresh_whole_warehouse"))
 
 
+def refresh_recommendation_indexes(spark, data_dir):
+    """Carry streamed reviews and catalogue changes through to the six stored indexes; which products to publish again."""
+    root = workspace.fresh_folder(spark, "refresh_recommendation_indexes")
+    before = warehouse(spark, data_dir)
+    indexes.store_indexes(before, f"{root}/indexes", INDEX_K)
+    refresh.refresh_whole_warehouse(
+        raw.rating_lines(spark, data_dir), raw.catalog_lines(spark, data_dir), raw.review_stream(spark, data_dir),
+        raw.catalog_changes(spark, data_dir), f"{root}/warehouse")
+    return indexes.refresh_indexes(before, Warehouse.read(spark, f"{root}/warehouse"), f"{root}/indexes", 1, INDEX_K)
+
+
 def stale_catalogue_products(spark, data_dir):
     """Reviewed products that the latest catalogue change deletes."""
     wh = warehouse(spark, data_dir)

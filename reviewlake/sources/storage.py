@@ -54,12 +54,15 @@ def table_version(spark: SparkSession, path: str) -> int:
     return spark.read.schema(VERSIONS).parquet(log).agg(F.max("version")).first()[0] if workspace.table_exists(spark, log) else 0
 
 
-def current_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a table that ``replace_table`` wrote, or None if there is none."""
+def current_table(spark: SparkSession, path: str, version: int = None) -> DataFrame:
+    """The newest or the given version of a table that ``replace_table`` wrote, or None if there is none."""
     log = f"{path}/log"
     if not workspace.table_exists(spark, log):
         return None
-    newest = spark.read.schema(VERSIONS).parquet(log).orderBy(F.col("version").desc(), "folder").first()
+    versions = spark.read.schema(VERSIONS).parquet(log)
+    if version is not None:
+        versions = versions.where(F.col("version") == version)
+    newest = versions.orderBy(F.col("version").desc(), "folder").first()
     return spark.read.parquet(f"{path}/{newest.folder}") if newest else None
 
 

@@ -136,7 +136,8 @@ def near_duplicates(documents: DataFrame, radius: int = RADIUS, width: int = SHI
     ids count only where a group has no other.
     """
     placed = _placed(documents, radius, width, bucket)
-    least = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    # Written first, so that Spark can split the join where one group holds many rows.
+    least = workspace.materialize(placed.groupBy("group").agg(F.min("doc_id").alias("component_id")))
     return placed.join(least, "group").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -149,7 +150,7 @@ def first_of_each_group(documents: DataFrame, radius: int = RADIUS, width: int =
     """
     placed = _placed(documents, radius, width, BUCKET)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
-    least = placed.groupBy("group").agg(F.min(place).alias("least"))
+    least = workspace.materialize(placed.groupBy("group").agg(F.min(place).alias("least")))
     gone = placed.join(least, "group").where(~place.eqNullSafe(F.col("least"))).select("doc_id", "text_hash").distinct()
     rows = documents.select(F.struct("*").alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))

@@ -66,9 +66,11 @@ def _requests(order: int, parts: int):
     def asked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         grams, counts = _distinct([ngrams(text, order) for text in rows["text"]])
         edges = [0, *np.searchsorted(grams, cuts), len(grams)]
+        # No row without n-grams, so there are never more rows than n-grams.
+        held = [(p, a, b) for p, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
         return pd.DataFrame({
-            "chunk": key[0], "part": range(parts), "grams": [grams[a:b].tobytes() for a, b in zip(edges, edges[1:])],
-            "counts": [counts[a:b].astype("<u8").tobytes() for a, b in zip(edges, edges[1:])],
+            "chunk": key[0], "part": [p for p, _, _ in held], "grams": [grams[a:b].tobytes() for _, a, b in held],
+            "counts": [counts[a:b].astype("<u8").tobytes() for _, a, b in held],
         })
 
     return asked

@@ -10,7 +10,7 @@ reporting user would.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.operators import analytics, changes, decisions, graph, mining, quality, rating_model, recommend, reports, shared_reviewers, sketches, unnest
+from reviewlake.operators import analytics, catalogue_reports, changes, decisions, graph, mining, quality, rating_model, recommend, reports, shared_reviewers, sketches, unnest
 from reviewlake.operators.warehouse import Warehouse, check_not_empty
 from reviewlake import workspace
 from reviewlake.plans import build, catalogue_changes, indexes, refresh
@@ -490,6 +490,29 @@ def streamed_reviews_with_product_version(spark, data_dir):
     return changes.with_version_in_force(refresh.first_deliveries(raw.review_stream(spark, data_dir)), history)
 
 
+def price_change_effect(spark, data_dir):
+    """Reviews and ratings in the two weeks before and after each price change."""
+    history = changes.product_history(parse_catalogue_lines(spark, data_dir), changes.classify_changes(raw.catalog_changes(spark, data_dir)))
+    return catalogue_reports.price_change_effect(
+        workspace.materialize(history), workspace.materialize(refresh.first_deliveries(raw.review_stream(spark, data_dir))))
+
+
+def sales_rank_movers(spark, data_dir):
+    """The products of each sales-rank category that rose and fell most since the snapshot."""
+    return catalogue_reports.sales_rank_movers(
+        workspace.materialize(parse_catalogue_lines(spark, data_dir)), changes.classify_changes(raw.catalog_changes(spark, data_dir)))
+
+
+def five_core_reviews(spark, data_dir):
+    """Reviews among reviewers and products that all have at least five of each other."""
+    return graph.core_reviews(warehouse(spark, data_dir).fact)
+
+
+def warehouse_rule_violations(spark, data_dir):
+    """Values in the built warehouse that break its data dictionary."""
+    return quality.rule_violations(warehouse(spark, data_dir))
+
+
 def co_reviewed_product_pairs(spark, data_dir):
     """Pairs of products with at least three reviewers in common."""
     return shared_reviewers.co_reviewed_pairs(warehouse(spark, data_dir).fact)

@@ -126,3 +126,44 @@ def review_volume_by_source(classified_lines: DataFrame, accepted_records: DataF
         F.count(F.when(accepted & F.col("_known").isNotNull(), 1)).alias("catalogued_lines"),
         F.countDistinct(F.when(accepted, F.col("asin"))).alias("distinct_products"),
     )
+
+
+RELATION_TYPES = ("also_bought", "also_viewed", "bought_together", "buy_after_viewing")
+
+RULE_VIOLATIONS_SQL = """
+SELECT 'rating_range' AS rule, CAST(rating AS VARCHAR) AS value, count(*) AS row_count
+FROM fact WHERE (rating BETWEEN 1 AND 5) IS NOT TRUE GROUP BY ALL
+UNION ALL SELECT 'user_present', "user", count(*) FROM fact WHERE coalesce("user", '') = '' GROUP BY ALL
+UNION ALL SELECT 'asin_unique', asin, count(*) FROM products GROUP BY asin HAVING count(*) > 1 OR asin IS NULL
+UNION ALL SELECT 'asin_format', asin, count(*) FROM products
+    WHERE regexp_full_match(asin, '[A-Za-z0-9]{10}') IS NOT TRUE GROUP BY ALL
+UNION ALL SELECT 'related_asin_format', related_asin, count(*) FROM edges
+    WHERE regexp_full_match(related_asin, '[A-Za-z0-9]{10}') IS NOT TRUE GROUP BY ALL
+UNION ALL SELECT 'relation_known', relation_type, count(*) FROM edges
+    WHERE (relation_type IN ('also_bought', 'also_viewed', 'bought_together', 'buy_after_viewing')) IS NOT TRUE GROUP BY ALL
+"""
+
+
+def rule_violations(wh: Warehouse) -> DataFrame:
+    """Values in the warehouse that break a rule of its data dictionary, and how many rows hold them.
+
+    A null breaks every rule.  Nothing is changed or dropped.
+    """
+    well_formed = lambda c: F.col(c).rlike(r"\A[A-Za-z0-9]{10}\z")
+    rules = [
+        ("rating_range", wh.fact, "rating", F.col("rating").between(1, 5)),
+        ("user_present", wh.fact, "user", F.col("user") != ""),
+        ("asin_unique", wh.products, "asin", None),
+        ("asin_format", wh.products, "asin", well_formed("asin")),
+        ("related_asin_format", wh.edges, "related_asin", well_formed("related_asin")),
+        ("relation_known", wh.edges, "relation_type", F.col("relation_type").isin(*RELATION_TYPES)),
+    ]
+    found = None
+    for rule, table, column, holds in rules:
+        broken = table if holds is None else table.where(~F.coalesce(holds, F.lit(False)))
+        part = broken.groupBy(F.col(column).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("row_count"))
+        if holds is None:
+            part = part.where("row_count > 1 OR value IS NULL")
+        part = part.select(F.lit(rule).alias("rule"), "value", "row_count")
+        found = part if found is None else found.unionByName(part)
+    return found

@@ -10,11 +10,12 @@ reporting user would.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.operators import analytics, catalogue_reports, changes, decisions, graph, mining, quality, rating_model, recommend, reports, shared_reviewers, sketches, unnest
+from reviewlake.operators import analytics, catalogue_reports, changes, decisions, graph, listings, mining, quality, rating_model, recommend, reports, shared_reviewers, sketches, unnest
 from reviewlake.operators.warehouse import Warehouse, check_not_empty
 from reviewlake import workspace
 from reviewlake.plans import build, catalogue_changes, indexes, refresh
 from reviewlake.sources import catalogue, ratings, raw, storage
+from reviewlake.streaming import rating_alerts
 from reviewlake.streaming import reviews as reviews_stream
 
 DEFAULT_ANCHOR = "B00RVEZKEO"
@@ -513,6 +514,12 @@ def warehouse_rule_violations(spark, data_dir):
     return quality.rule_violations(warehouse(spark, data_dir))
 
 
+def duplicate_product_listings(spark, data_dir):
+    """Products listed under several ids, to bring their reviews together."""
+    wh = warehouse(spark, data_dir)
+    return listings.duplicate_listings(wh.products, wh.pstats)
+
+
 def co_reviewed_product_pairs(spark, data_dir):
     """Pairs of products with at least three reviewers in common."""
     return shared_reviewers.co_reviewed_pairs(warehouse(spark, data_dir).fact)
@@ -580,6 +587,15 @@ def streaming_user_sessions(spark, data_dir):
     return reviews_stream.user_sessions(spark, f"{root}/out")
 
 
+def streaming_rating_drop_alerts(spark, data_dir):
+    """Alerts on products whose last ten streamed ratings lie a star below their average."""
+    root = workspace.fresh_folder(spark, "streaming_rating_drop_alerts")
+    averages = warehouse(spark, data_dir).pstats.select("asin", "avg_rating")
+    rating_alerts.start_rating_alerts(
+        _review_events(spark, data_dir), averages, f"{root}/alerts", f"{root}/latest", f"{root}/checkpoint").awaitTermination()
+    return reviews_stream.written(spark, f"{root}/alerts", rating_alerts.ALERTS).drop("batch")
+
+
 def review_volume_by_source(spark, data_dir):
     """Ingest quality per ratings source file."""
     return quality.review_volume_by_source(

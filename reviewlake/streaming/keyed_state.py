@@ -41,6 +41,17 @@ def _rows(spark: SparkSession, path: str, schema: T.StructType, key: str, ids: l
     return rows.select(*schema.fieldNames())
 
 
+def _bucket(key: str, buckets: int):
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def earlier(changes: DataFrame, path: str, key: str, batch_id: int, buckets: int = BUCKETS) -> DataFrame:
+    """The state that the batches before ``batch_id`` left of the keys in ``changes``, which has its columns."""
+    touched = [row[0] for row in changes.select(_bucket(key, buckets)).distinct().collect()]
+    rows = _rows(changes.sparkSession, path, changes.schema, key, folders(batch_id), touched)
+    return rows.join(changes.select(key).distinct(), key, "left_semi")
+
+
 def update(changes: DataFrame, merge, path: str, key: str, batch_id: int, buckets: int = BUCKETS) -> None:
     """Merge the rows of one batch into the state at ``path``.
 
@@ -49,15 +60,12 @@ def update(changes: DataFrame, merge, path: str, key: str, batch_id: int, bucket
     the life of a state.
     """
     spark, schema, batches = changes.sparkSession, changes.schema, batch_id + 1
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
     keys = changes.select(key).distinct()
-    touched = [row[0] for row in changes.select(bucket).distinct().collect()]
-    old = _rows(spark, path, schema, key, folders(batch_id), touched).join(keys, key, "left_semi")
-    rows = merge(old.unionByName(changes))
+    rows = merge(earlier(changes, path, key, batch_id, buckets).unionByName(changes))
     taken_over = folders(batch_id, after=batches & (batches - 1))
     if taken_over:
         rows = rows.unionByName(_rows(spark, path, schema, key, taken_over).join(keys, key, "left_anti"))
-    rows.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/batch={batch_id}")
+    rows.withColumn("bucket", _bucket(key, buckets)).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/batch={batch_id}")
 
 
 def current(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:

@@ -79,7 +79,7 @@ def new_events(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
     return spark.read.schema(T.StructType(CLEAN_EVENTS.fields[:-1])).parquet(part)
 
 
-def _start(events: DataFrame, checkpoint: str, available_now: bool, handle):
+def start_batches(events: DataFrame, checkpoint: str, available_now: bool, handle):
     """Run ``handle(new, batch_id, folder)`` on the new events of every micro-batch."""
     folder = f"{checkpoint}-events"
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
@@ -124,7 +124,7 @@ def start_fact_ingest(events: DataFrame, catalogue_asins: DataFrame, fact_path:
         rejected = tagged.where(F.col("reason").isNotNull()).select(*schemas.REVIEW_STREAM.fieldNames(), "reason")
         rejected.write.mode("overwrite").parquet(f"{rejected_path}/batch={batch_id}")
 
-    return _start(events, checkpoint, available_now, handle)
+    return start_batches(events, checkpoint, available_now, handle)
 
 
 def start_late_audit(events: DataFrame, out_path: str, checkpoint: str, threshold_seconds: int = 3600,
@@ -136,7 +136,7 @@ def start_late_audit(events: DataFrame, out_path: str, checkpoint: str, threshol
         late = new.select("event_id", "asin", "review_ts", "arrival_ts", delay.alias("delay_seconds"))
         late.where(F.col("delay_seconds") > threshold_seconds).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-    return _start(events, checkpoint, available_now, handle)
+    return start_batches(events, checkpoint, available_now, handle)
 
 
 def _touched_windows(new: DataFrame, batch_id: int, folder: str, *window) -> DataFrame:
@@ -196,7 +196,7 @@ def start_hourly_counts(events: DataFrame, out_path: str, checkpoint: str, avail
         hours = hours_between(spark, folder, batch_id + 1, before, now) if now else spark.createDataFrame([], HOURS).drop("batch")
         hours.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-    return _start(events, checkpoint, available_now, handle)
+    return start_batches(events, checkpoint, available_now, handle)
 
 
 def close_hours(spark: SparkSession, out_path: str, checkpoint: str) -> None:
@@ -215,7 +215,7 @@ def start_trending(events: DataFrame, out_path: str, checkpoint: str, top: int =
         ranked = top_per_group(counted, ["window_start"], [desc("review_count"), asc("asin")], top)
         ranked.select("window_start", "position", "asin", "review_count").write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-    return _start(events, checkpoint, available_now, handle)
+    return start_batches(events, checkpoint, available_now, handle)
 
 
 def merge_sessions(parts: DataFrame, gap_seconds: int) -> DataFrame:
@@ -244,7 +244,7 @@ def start_user_sessions(events: DataFrame, out_path: str, checkpoint: str, gap_s
             F.count(F.lit(1)).alias("event_count"), F.collect_set("asin").alias("products")).drop("s")
         keyed_state.update(sessions, lambda parts: merge_sessions(parts, gap_seconds), out_path, "user_id", batch_id)
 
-    return _start(events, checkpoint, available_now, handle)
+    return start_batches(events, checkpoint, available_now, handle)
 
 
 def user_sessions(spark: SparkSession, out_path: str) -> DataFrame:
@@ -271,7 +271,7 @@ def start_running_product_stats(events: DataFrame, table_path: str, checkpoint:
             F.col("review_ts").alias("first_review_ts"), F.col("review_ts").alias("last_review_ts"))
         keyed_state.update(merge_stats(single), merge_stats, table_path, "asin", batch_id)
 
-    return _start(events, checkpoint, available_now, handle)
+    return start_batches(events, checkpoint, available_now, handle)
 
 
 def running_product_stats(spark: SparkSession, table_path: str) -> DataFrame:

@@ -9,6 +9,7 @@ another wrote and lineage can be cut by reading a written table back.
 import hashlib
 import pathlib
 import uuid
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -39,6 +40,17 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return job_folder(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def scratch(spark: SparkSession, name: str):
+    """A new folder for tables that nobody reads after the block; it is deleted then."""
+    folder = fresh_folder(spark, name)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def code_version() -> str:
     """Digest of the warehouse's source, so outputs of older code are not reused.
 

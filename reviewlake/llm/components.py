@@ -1,18 +1,20 @@
 """Connected components by contraction, for the operators that group copies."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake import workspace
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """``rows`` written to shared storage and read back.
+def stored(rows: DataFrame, folder: str = None) -> DataFrame:
+    """``rows`` written to shared storage, in ``folder`` if given, and read back.
 
     Unlike a checkpoint, the table knows its true size.  Estimates would multiply
     with every join of every round until they no longer fit in memory.
     """
-    path = workspace.fresh_folder(rows.sparkSession, "components")
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else workspace.fresh_folder(rows.sparkSession, "components")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -6,12 +6,14 @@ import re
 
 import pytest
 
+from reviewlake import jobs
 from reviewlake.operators import listings
+from tests.model import Model
 
 PRODUCTS = "asin string, brand string, title string, price double"
 
 
-def expected_groups(rows):
+def expected_groups(rows, reviews):
     words = lambda title: {w.lower() for w in re.findall(r"[^\W_]+", title or "")}
     found = [(asin, brand.strip().lower(), words(title)) for asin, brand, title, _ in rows if brand is not None and words(title)]
     group = {asin: {asin} for asin, *_ in found}
@@ -20,7 +22,7 @@ def expected_groups(rows):
             group[a] |= group[b]
             for asin in group[b]:
                 group[asin] = group[a]
-    return sorted((min(g), asin, len(g), int(asin[1:]) + 1) for asin, g in group.items() if len(g) > 1)
+    return sorted((min(g), asin, len(g), reviews[asin]) for asin, g in group.items() if len(g) > 1)
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -36,9 +38,10 @@ def test_groups_equal_all_pairs(spark, seed):
             draw.shuffle(changed)
             asin = f"P{(i * 3 + copy) % 150:03}"
             rows.append((asin, draw.choice(["Acme", "ACME ", " acme", "Other"]), draw.choice([" ", ", ", "_"]).join(changed).title(), 1.0))
-    stats = spark.createDataFrame([(a, int(a[1:]) + 1) for a in {r[0] for r in rows}], "asin string, review_count long")
+    reviews = {row[0]: int(row[0][1:]) + 1 for row in rows}
+    stats = spark.createDataFrame(list(reviews.items()), "asin string, review_count long")
     found = listings.duplicate_listings(spark.createDataFrame(rows, PRODUCTS), stats)
-    expected = expected_groups(rows)
+    expected = expected_groups(rows, reviews)
     assert len(expected) > 20
     assert sorted(map(tuple, found.collect())) == expected
 
@@ -48,3 +51,10 @@ def test_exactly_four_fifths_counts_and_no_products(spark):
     stats = spark.createDataFrame([("P1", 1), ("P2", 1), ("P3", 1)], "asin string, review_count long")
     assert sorted(map(tuple, listings.duplicate_listings(spark.createDataFrame(rows, PRODUCTS), stats).collect())) == [("P1", "P1", 2, 1), ("P1", "P2", 2, 1)]
     assert listings.duplicate_listings(spark.createDataFrame([], PRODUCTS), stats).count() == 0
+
+
+def test_listings_of_the_warehouse(spark, data_root_small):
+    model = Model(data_root_small)
+    reviews = {asin: row["review_count"] for asin, row in model.pstats.items()}
+    found = jobs.duplicate_product_listings(spark, data_root_small).collect()
+    assert sorted(map(tuple, found)) == expected_groups(model.products, reviews)

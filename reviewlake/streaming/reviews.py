@@ -31,6 +31,8 @@ from reviewlake.streaming import keyed_state
 
 LATENESS_LIMIT_SECONDS = 24 * 3600
 HOURS = "window_start timestamp, window_end timestamp, review_count long, avg_rating double, batch long"
+LATE = "event_id long, asin string, review_ts timestamp, arrival_ts timestamp, delay_seconds double, batch long"
+TRENDING = "window_start timestamp, position long, asin string, review_count long, batch long"
 STREAMED_FACT = "event_id long, user string, asin string, rating long, review_date timestamp_ntz, review_year int, review_month int, review_day int, batch long"
 SESSIONS = (T.StructType().add("user_id", "string").add("session_start", "timestamp").add("session_last", "timestamp")
             .add("event_count", "long").add("products", T.ArrayType(T.StringType())))
@@ -92,9 +94,9 @@ def written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if workspace.table_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def latest(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """The rows that the newest batch wrote for each value of ``key``."""
-    rows = spark.read.parquet(path)
+def latest(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
+    """The rows that the newest batch wrote for each value of ``key``, none if no batch has been written."""
+    rows = written(spark, path, schema)
     return rows.withColumn("_newest", F.max("batch").over(Window.partitionBy(key))).where("batch = _newest").drop("batch", "_newest")
 
 

@@ -93,6 +93,24 @@ def test_each_hour_is_written_once_after_it_closed(spark, data_root_small):
     assert [r[:3] for r in found] == [tuple(r)[:3] for r in sorted(expected.collect())]
 
 
+def test_stream_table_in_a_folder(spark, data_root_small, tmp_path):
+    """A table of several files gives the same results as one file."""
+    from reviewlake import jobs
+
+    raw.review_stream(spark, data_root_small).repartition(3).write.parquet(str(tmp_path / "review_stream.parquet"))
+    for job in (jobs.streaming_late_review_audit, jobs.streaming_trending_products):
+        one, several = [sorted(map(str, job(spark, folder).collect())) for folder in (data_root_small, str(tmp_path))]
+        assert one and one == several
+
+
+def test_stream_without_events(spark, tmp_path):
+    from reviewlake import jobs
+
+    spark.createDataFrame([], schemas.REVIEW_STREAM).write.parquet(str(tmp_path / "review_stream.parquet"))
+    assert jobs.streaming_late_review_audit(spark, str(tmp_path)).count() == 0
+    assert jobs.streaming_trending_products(spark, str(tmp_path)).count() == 0
+
+
 def test_stream_without_accepted_events(spark, tmp_path):
     from reviewlake import jobs
 

@@ -68,3 +68,12 @@ def test_unsettled_graph_jobs_raise(spark):
     edges = spark.createDataFrame([(f"{i:02}", f"{i + 1:02}") for i in range(9)], "asin string, related_asin string")
     with pytest.raises(RuntimeError):
         graph.hops_from(edges.toDF(*edges.columns), "00", max_rounds=2)
+
+
+def test_hops_stay_in_few_partitions(spark, monkeypatch):
+    """Every round reads what was reached before, so its partitions must not grow with the rounds."""
+    monkeypatch.setattr(graph, "ROUNDS_APART", 4)
+    chain = spark.createDataFrame([(f"{i:02}", f"{i + 1:02}") for i in range(24)], "asin string, related_asin string")
+    hops = graph.hops_from(chain, "00")
+    assert dict(hops.collect()) == {f"{i:02}": i for i in range(25)}
+    assert hops.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism

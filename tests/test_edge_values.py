@@ -77,3 +77,12 @@ def test_hops_stay_in_few_partitions(spark, monkeypatch):
     hops = graph.hops_from(chain, "00")
     assert dict(hops.collect()) == {f"{i:02}": i for i in range(25)}
     assert hops.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_anchors_of_a_large_category_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "MEMBERS_PER_TASK", 100)
+    members = spark.range(4000).selectExpr("cast(id AS string) AS anchor_asin", "'Books' AS product_category")
+    heads = spark.createDataFrame([("Books", "x"), ("Books", "y")], "product_category string, asin string")
+    tasks = recommend._with_heads(members, heads).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in tasks) == 8000
+    assert max(row["count"] for row in tasks) < 800

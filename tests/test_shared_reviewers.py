@@ -3,6 +3,8 @@
 import itertools
 import random
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -38,7 +40,30 @@ def test_shared_reviewers_equal_brute_force(spark, prolific):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_products_in_many_blocks(spark, monkeypatch):
+    reviews = spark.createDataFrame(made_reviews(random.Random(1)), "user string, asin string")
+    jobs = shared_reviewers.co_reviewed_pairs, shared_reviewers.most_similar_products
+    whole = [sorted(map(tuple, job(reviews).collect())) for job in jobs]
+    monkeypatch.setattr(shared_reviewers, "BLOCK_REVIEWS", 150)
+    assert [sorted(map(tuple, job(reviews).collect())) for job in jobs] == whole
+
+
 def test_no_reviews(spark):
     reviews = spark.createDataFrame([], "user string, asin string")
     assert shared_reviewers.co_reviewed_pairs(reviews).count() == 0
     assert shared_reviewers.most_similar_products(reviews).count() == 0
+
+
+def written_bytes(spark):
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    return sum(file.stat().st_size for file in folder.rglob("*") if file.is_file())
+
+
+@pytest.mark.parametrize("job", ["co_reviewed_pairs", "most_similar_products"])
+def test_pairs_are_not_stored(spark, job):
+    """Thirty made-up reviewers of the same 500 products form 124,750 pairs; what is written grows with the reviews only."""
+    reviews = spark.range(15_000).selectExpr("concat('u', id % 30) as user", "concat('P', id div 30) as asin")
+    before = written_bytes(spark)
+    found = getattr(shared_reviewers, job)(reviews).count()
+    assert found == {"co_reviewed_pairs": 124_750, "most_similar_products": 5_000}[job]
+    assert written_bytes(spark) - before < 1_000_000

@@ -2,6 +2,7 @@
 
 import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,23 @@ def test_leading_blanks_do_not_matter(text):
     assert literals.literal_value(text) == {"a": None}
 
 
+@pytest.mark.parametrize("text", ["{'a': NaN}", "\n {'a': 1}", "{'a': " + "[" * 250 + "]" * 250 + "}"])
+def test_json_that_is_no_python_literal_is_not_read(text):
+    with pytest.raises((ValueError, SyntaxError)):
+        literals.literal_value(text)
+
+
+def test_few_decoded_records_are_held_at_once():
+    line = "{'asin': 'p', 'title': 't', 'price': 1, 'related': {'also_bought': ['q']}, 'salesRank': {'c': 2}, 'brand': 'b', 'categories': [['c']]}"
+    lines = pa.RecordBatch.from_pydict({"line_id": range(2500), "value": [line, None] * 1250})
+    parts = list(literals.parse_batches([lines]))
+    assert max(part.num_rows for part in parts) <= 1000
+    rows = pa.Table.from_batches(parts).to_pylist()
+    assert [row["line_id"] for row in rows] == list(range(2500))
+    assert rows[0]["related"] == [("also_bought", ["q"])] and rows[0]["categories"] == [["c"]]
+    assert rows[1]["status"] == literals.UNPARSABLE
+
+
 def test_review_day_in_a_zone_ignores_the_session_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")

@@ -7,6 +7,9 @@ from reviewlake import workspace
 from reviewlake.operators.ordering import asc, desc, top_per_group, with_positions
 from reviewlake.operators.warehouse import Warehouse
 
+#: Products that liked ones lead to, counted for each reviewer and link, that one task handles on average.
+CANDIDATES_PER_TASK = 1_000_000
+
 BRAND_SWITCHING_SQL = """
 WITH links AS (
     SELECT DISTINCT asin, related_asin FROM edges WHERE relation_type = 'buy_after_viewing' AND asin <> related_asin
@@ -139,13 +142,22 @@ def related_list_backtest(wh: Warehouse) -> DataFrame:
 
 
 def reviewer_recommendations(wh: Warehouse, k: int = 10, liked: int = 4) -> DataFrame:
-    """For every reviewer, the ``k`` products that most of their liked products lead to and they have not reviewed."""
-    known = wh.products.select(F.col("asin").alias("related_asin")).distinct()
-    links = wh.edges.select("asin", "related_asin").distinct().join(known, "related_asin", "left_semi")
-    likes = wh.fact.where(F.col("rating") >= liked).select("user", "asin").distinct()
-    found = likes.join(links, "asin").groupBy("user", F.col("related_asin").alias("asin")).agg(F.count("*").alias("liked_links"))
-    fresh = found.join(wh.fact.select("user", "asin").distinct(), ["user", "asin"], "left_anti")
-    scored = fresh.join(wh.pstats.select("asin", "avg_rating", "review_count"), "asin")
+    """For every reviewer, the ``k`` products that most of their liked products lead to and they have not reviewed.
+
+    The candidates are dealt out to more tasks as they grow in number, so that none has to hold more of them.
+    """
+    stats = wh.pstats.select(F.col("asin").alias("related_asin"), "avg_rating", "review_count")
+    known = stats.join(wh.products.select(F.col("asin").alias("related_asin")), "related_asin", "left_semi")
+    links = workspace.materialize(wh.edges.select("asin", "related_asin").distinct().join(known, "related_asin"))
+    reviewed = workspace.materialize(wh.fact.groupBy("user", "asin").agg(F.max("rating").alias("best")))
+    likes = reviewed.where(F.col("best") >= liked).select("user", "asin")
+    met = likes.groupBy("asin").agg(F.count("*").alias("likes")).join(links.groupBy("asin").agg(F.count("*").alias("links")), "asin")
+    candidates = met.agg(F.sum(F.col("likes") * F.col("links"))).first()[0] or 0
+    tasks = max(wh.fact.sparkSession.sparkContext.defaultParallelism, -(-candidates // CANDIDATES_PER_TASK))
+    found = likes.join(links, "asin").select("user", F.col("related_asin").alias("asin"), "avg_rating", "review_count")
+    fresh = found.repartition(tasks, "user", "asin").join(
+        reviewed.select("user", "asin").repartition(tasks, "user", "asin"), ["user", "asin"], "left_anti")
+    scored = fresh.groupBy("user", "asin", "avg_rating", "review_count").agg(F.count("*").alias("liked_links"))
     best = top_per_group(scored, ["user"], [desc("liked_links"), desc("avg_rating"), desc("review_count"), asc("asin")], k)
     return best.select("user", "position", "asin", "liked_links", "avg_rating", "review_count")
 

@@ -1,6 +1,7 @@
 """Decision reports against DuckDB over the warehouse tables, and catalogue changes against plain Python."""
 
 from datetime import datetime
+from types import SimpleNamespace
 
 import duckdb
 import pytest
@@ -67,3 +68,16 @@ def test_whole_refresh_agrees_with_merged_catalogue(spark, odd_dir):
     assert all(present[r.asin] == (r.title, r.price, r.brand) for r in rows)
     stale = {r.asin for r in jobs.stale_catalogue_products(spark, odd_dir).collect()}
     assert not stale & set(present)
+
+
+def test_more_candidates_are_dealt_to_more_tasks(spark, monkeypatch):
+    others = [f"p{i:02}" for i in range(20)]
+    wh = SimpleNamespace(
+        fact=spark.createDataFrame([("u", "a", 5), ("u", "p00", 2), ("v", "a", 4), (None, "a", 3)], "user string, asin string, rating long"),
+        edges=spark.createDataFrame([("a", other) for other in others], "asin string, related_asin string"),
+        products=spark.createDataFrame([(other,) for other in others], "asin string"),
+        pstats=spark.createDataFrame([(other, 3.0, 1) for other in others], "asin string, avg_rating double, review_count long"))
+    monkeypatch.setattr(decisions, "CANDIDATES_PER_TASK", 1)
+    found = decisions.reviewer_recommendations(wh, k=2)
+    assert ", 40), REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+    assert sorted((r.user, r.position, r.asin) for r in found.collect()) == [("u", 1, "p01"), ("u", 2, "p02"), ("v", 1, "p00"), ("v", 2, "p01")]
